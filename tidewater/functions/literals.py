@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 # ---------------------------------------------------------------- array literals
 
 # One element of an array literal: a double-quoted string with backslash
-# escapes, or a bare word (NULL or an unquoted value).
-_ARRAY_TOKEN = r'"(?:[^"\\]|\\.)*"|[^,{}"\s][^,{}"]*'
+# escapes, or a bare word (NULL or an unquoted value). Quoted strings use the
+# unrolled form with possessive quantifiers so long values do not recurse
+# once per character in the regex engine.
+_ARRAY_TOKEN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^,{}"\s][^,{}"]*+'
 
 
 def encode_array_literal(arr: Column) -> Column:
@@ -54,8 +56,8 @@ def decode_array_literal(text: Column) -> Column:
 
 # Tokens of a Python literal: quoted strings (either quote), words, numbers
 # and punctuation. Text outside these tokens (blanks) is dropped.
-_PY_TOKEN = (r"'(?:[^'\\]|\\.)*'"
-             r'|"(?:[^"\\]|\\.)*"'
+_PY_TOKEN = (r"'[^'\\]*+(?:\\.[^'\\]*+)*+'"
+             r'|"[^"\\]*+(?:\\.[^"\\]*+)*+"'
              r"|[A-Za-z_][A-Za-z_0-9]*"
              r"|-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
              r"|[{}\[\]:,()]")
@@ -101,3 +103,9 @@ def strip_wrapper(text: Column, prefix: str, suffix: str) -> Column:
     lp, ls = len(prefix), len(suffix)
     whole = text.startswith(prefix) & text.endswith(suffix) & (F.length(text) >= lp + ls)
     return F.when(whole, text.substr(F.lit(lp + 1), F.length(text) - lp - ls))
+
+
+# A dict-row cursor's printed result of a ``json_agg`` query: the JSON payload
+# sits between this prefix and suffix.
+ROW_WRAPPER_PREFIX = "[RealDictRow([('json_agg', "
+ROW_WRAPPER_SUFFIX = ")])]"

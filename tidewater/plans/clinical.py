@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tidewater.functions.records import row_json, utc_date
+from tidewater.functions.records import iso_utc, row_json, utc_date
 from tidewater.operators.contracts import drop_columns_strict
 from tidewater.operators.joins import broadcast_if_bounded, left_join_nullsafe
 from tidewater.session import new_run_dir, path_join
 from tidewater.sinks.files import write_csv, write_json_lines
+from tidewater.sinks.search import index_documents
 from tidewater.sources.files import read_csv, read_json_lines
 from tidewater.sources.tables import Tables
 
@@ -571,3 +572,36 @@ FROM patient_disease WHERE diagnosed_on IS NOT NULL GROUP BY 1
 
 def run_late_link_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_link_report(Tables(spark, tables_dir).patient_disease)
+
+
+# ------------------------------------------------------------------ search documents
+
+PATIENT_INDEX_COLUMNS = ["id", "first_name", "last_name", "sex", "birth_date", "country_code", "created_at"]
+
+
+def patient_documents(patients: DataFrame, index: str = "patients",
+                      columns: list[str] = PATIENT_INDEX_COLUMNS) -> DataFrame:
+    """One search document per patient with only ``columns``.
+
+    doc_id is the id as decimal text, so reindexing replaces documents.
+    Dates are ``yyyy-MM-dd``, timestamps ISO-8601 in UTC, NULL values null.
+    """
+    fields = []
+    for c in columns:
+        dtype = patients.schema[c].dataType.typeName()
+        if dtype == "timestamp":
+            fields.append(iso_utc(F.col(c)).alias(c))
+        elif dtype == "date":
+            fields.append(F.date_format(F.col(c), "yyyy-MM-dd").alias(c))
+        else:
+            fields.append(F.col(c))
+    return patients.select(F.lit(index).alias("index"), F.col("id").cast("string").alias("doc_id"),
+                           row_json(*fields).alias("doc"))
+
+
+def run_index_patients(spark: SparkSession, tables_dir: str, index: str = "patients") -> DataFrame:
+    """Write the patients' bulk document file (no client given) and return the documents."""
+    out = new_run_dir(spark, "index_patients")
+    docs = patient_documents(Tables(spark, tables_dir).patient, index).checkpoint()
+    index_documents(docs, bulk_path=out)
+    return docs
