@@ -349,3 +349,14 @@ def test_index_documents_have_stable_ids_and_listed_columns(spark, small_dir, tm
     assert all(set(b) == set(clinical.PATIENT_INDEX_COLUMNS) for b in bodies)
     sent = []
     index_documents(docs, client=lambda batch: sent.append(len(batch)), batch_size=50)
+
+
+def test_union_of_daily_batches_equals_all_days(spark, small_dir):
+    from tidewater.operators.keyed import union_batches
+    t = users.Tables(spark, small_dir)
+    everything = users.accepted_users_all_days(t.user_responses)
+    days = sorted(r[0] for r in t.user_responses.select("ingest_date").distinct().limit(5).collect())
+    parts = [users.accepted_users_all_days(t.user_responses.where(F.col("ingest_date") == F.lit(d))) for d in days]
+    rest = users.accepted_users_all_days(t.user_responses.where(~F.col("ingest_date").isin(days)))
+    got = union_batches(parts + [rest])
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, everything.collect()), key=repr)

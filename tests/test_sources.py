@@ -22,8 +22,8 @@ TEXTS = ["007", "a;b", 'say "hi"', "  padded  ", "", None, "Zürich ✓", "x,y",
 
 @pytest.mark.parametrize("sep,header", [(",", True), (";", False)])
 def test_csv_round_trip_is_exact(spark, tmp_out, sep, header):
-    rows = [(t, i, float(i) / 3) for i, t in enumerate(TEXTS)]
-    df = spark.createDataFrame(rows, "s string, n bigint, x double")
+    rows = [(t, i, float(i) / 3, dt.datetime(2025, 1, 2, 3, 4, 5, 123456 + i)) for i, t in enumerate(TEXTS)]
+    df = spark.createDataFrame(rows, "s string, n bigint, x double, ts timestamp")
     write_csv(df, f"{tmp_out}/f", header=header, sep=sep)
     back = read_csv(spark, f"{tmp_out}/f", df.schema, header=header, sep=sep)
     assert sorted(back.collect(), key=lambda r: r.n) == sorted(df.collect(), key=lambda r: r.n)
@@ -37,7 +37,8 @@ def test_csv_headers_are_renamed_only_in_the_file(spark, tmp_out):
 
 
 def test_json_lines_round_trip_keeps_text_and_nulls(spark, tmp_out):
-    df = spark.createDataFrame([(t, "012") for t in TEXTS], "s string, code string")
+    df = spark.createDataFrame([(t, "012", dt.datetime(2025, 1, 2, 3, 4, 5, 654321)) for t in TEXTS],
+                               "s string, code string, ts timestamp")
     write_json_lines(df, f"{tmp_out}/j")
     back = read_json_lines(spark, f"{tmp_out}/j", df.schema)
     assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)

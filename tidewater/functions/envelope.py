@@ -9,6 +9,8 @@ type mismatch in one field leaves only that field NULL.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,13 +48,16 @@ def _envelope_rules(body: Column, doc: Column, results: Column, results_array: C
     ]
 
 
-def city_envelopes(responses: DataFrame, keep_results: bool = True) -> DataFrame:
+def city_envelopes(responses: DataFrame, keep_results: bool = True,
+                   parse: Callable[[Column], Column] = parse_body) -> DataFrame:
     """Classify city responses; one row per distinct request.
 
     Columns: request_id, ingest_date, fetched_at, requested_country, reason
     (NULL when accepted), n_results, and ``results`` (the array of element
     variants) when ``keep_results``. Accepted means the body is a JSON object
     whose ``results`` key holds an array; an empty array is accepted.
+    ``parse`` maps the body text to a VARIANT (a hook for responses that
+    need unwrapping first).
     """
     doc = F.col("__doc")
     results = F.try_variant_get(doc, "$.results", "variant")
@@ -60,7 +65,7 @@ def city_envelopes(responses: DataFrame, keep_results: bool = True) -> DataFrame
     parsed = responses.select(
         "request_id", "ingest_date", "fetched_at",
         F.col("params").getItem("country").alias("requested_country"),
-        "body", parse_body(F.col("body")).alias("__doc"))
+        "body", parse(F.col("body")).alias("__doc"))
     reason = first_violation(_envelope_rules(F.col("body"), doc, results, results_array))
     cols = [
         "request_id", "ingest_date", "fetched_at", "requested_country",
@@ -92,7 +97,8 @@ def city_elements(envelopes: DataFrame) -> DataFrame:
         "fetched_at", "ingest_date")
 
 
-def user_envelopes(responses: DataFrame, keep_body: bool = False) -> DataFrame:
+def user_envelopes(responses: DataFrame, keep_body: bool = False,
+                   parse: Callable[[Column], Column] = parse_body) -> DataFrame:
     """Classify user responses and flatten their first result; one row per request.
 
     Columns: request_id, ingest_date, fetched_at, [body], has_results (the body
@@ -105,7 +111,7 @@ def user_envelopes(responses: DataFrame, keep_body: bool = False) -> DataFrame:
     results_array = F.try_variant_get(doc, "$.results", "array<variant>")
     base = ["request_id", "ingest_date", "fetched_at"] + (["body"] if keep_body else [])
     parsed = responses.select(*base, *([] if keep_body else ["body"]),
-                              parse_body(F.col("body")).alias("__doc"))
+                              parse(F.col("body")).alias("__doc"))
     fields = [F.try_variant_get(doc, f"$.results[0].{path}", "string").alias(name)
               for name, path in USER_FIELDS]
     staged = parsed.select(

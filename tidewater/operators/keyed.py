@@ -38,3 +38,13 @@ def keys_in_conflict(batch: DataFrame, target: DataFrame, key: str, unit: str) -
 def new_keys_only(batch: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """Rows of ``batch`` whose key the target lacks (a keyed append's new rows)."""
     return batch.join(target.select(key), key, "left_anti")
+
+
+def union_batches(batches: list[DataFrame]) -> DataFrame:
+    """Concatenate batches by column name, keeping duplicates."""
+    if not batches:
+        raise ValueError("no batches")
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b)
+    return out

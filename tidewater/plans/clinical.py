@@ -281,6 +281,49 @@ def patient_sample_json(patients: DataFrame, n: int = 20) -> DataFrame:
                            .alias("patients_json"))
 
 
+def patient_sample_rows(patients: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` lowest-id patients flattened for a delimited export.
+
+    Nested fields become ``parent.child`` columns, lists become array
+    literals, and ``row_index`` numbers the rows from 0 in id order (the
+    window sees at most ``n`` rows).
+    """
+    from tidewater.functions.literals import encode_array_literal
+    from tidewater.functions.records import flatten_columns
+
+    flat = flatten_columns(patients.orderBy("id").limit(n))
+    cols = []
+    for field in flat.schema.fields:
+        ref = F.col(f"`{field.name}`")
+        if field.dataType.typeName() == "array":
+            ref = encode_array_literal(ref.cast("array<string>"))
+        cols.append(ref.alias(field.name))
+    numbered = flat.select(*cols).withColumn(
+        "row_index", (F.row_number().over(Window.orderBy("id")) - 1).cast("bigint"))
+    return numbered.select("row_index", *[F.col(f"`{c}`") for c in numbered.columns if c != "row_index"])
+
+
+PATIENT_SAMPLE_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY id) - 1 AS BIGINT) AS row_index, id, first_name, last_name, sex,
+       birth_date, country_code, email, profile.blood_type AS "profile.blood_type",
+       profile.smoker AS "profile.smoker", profile.height_cm AS "profile.height_cm",
+       CASE WHEN allergies IS NULL THEN NULL ELSE '{' || array_to_string(list_transform(allergies,
+         lambda x: coalesce('"' || replace(replace(x, '\\', '\\\\'), '"', '\\"') || '"', 'NULL')), ',') || '}'
+       END AS allergies,
+       notes, created_at
+FROM (SELECT * FROM patient ORDER BY id LIMIT 20)
+"""
+
+
+def run_patient_sample(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """Export the twenty lowest-id patients, flattened, as CSV with a leading
+    0-based row index, and return the rows read back."""
+    out = new_run_dir(spark, "patient_sample")
+    rows = patient_sample_rows(Tables(spark, tables_dir).patient, n)
+    write_csv(rows, out)
+    return read_csv(spark, out, rows.schema)
+
+
 def run_patient_sample_json(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     return patient_sample_json(Tables(spark, tables_dir).patient, n)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tidewater.sources.files import CSV_OPTIONS
+from tidewater.sources.files import CSV_OPTIONS, TIMESTAMP_FORMAT
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",",
@@ -28,4 +28,5 @@ def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",",
 
 def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """One JSON object per row; NULL fields are kept as null."""
-    df.write.mode(mode).option("ignoreNullFields", "false").json(path)
+    (df.write.mode(mode).option("ignoreNullFields", "false")
+     .option("timestampFormat", TIMESTAMP_FORMAT).json(path))

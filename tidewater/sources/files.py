@@ -11,11 +11,15 @@ from pyspark.sql.types import StructType
 # Options shared by the CSV writer and reader for an exact round trip:
 # quotes doubled inside quoted fields, blanks kept, NULL written as an
 # unquoted empty field and the empty string as "".
+# Timestamps are written with microseconds and their UTC offset.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": TIMESTAMP_FORMAT,
+    "dateFormat": "yyyy-MM-dd",
 }
 # On read a NULL is the unquoted empty field; nullValue is set to a string no
 # field holds so that a quoted "" stays the empty string.
@@ -43,4 +47,5 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, header: b
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read JSON Lines with a declared schema; malformed lines fail the read."""
-    return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+    return (spark.read.schema(schema).option("mode", "FAILFAST")
+            .option("timestampFormat", TIMESTAMP_FORMAT).json(path))
