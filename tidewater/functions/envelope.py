@@ -50,14 +50,19 @@ def _envelope_rules(body: Column, doc: Column, results: Column, results_array: C
 
 def city_envelopes(responses: DataFrame, keep_results: bool = True,
                    parse: Callable[[Column], Column] = parse_body) -> DataFrame:
-    """Classify city responses; one row per distinct request.
+    """Classify city responses.
 
     Columns: request_id, ingest_date, fetched_at, requested_country, reason
     (NULL when accepted), n_results, and ``results`` (the array of element
-    variants) when ``keep_results``. Accepted means the body is a JSON object
-    whose ``results`` key holds an array; an empty array is accepted.
-    ``parse`` maps the body text to a VARIANT (a hook for responses that
-    need unwrapping first).
+    variants of accepted responses) when ``keep_results``. Accepted means the
+    body is a JSON object whose ``results`` key holds an array; an empty array
+    is accepted. ``parse`` maps the body text to a VARIANT (a hook for
+    responses that need unwrapping first).
+
+    Without ``keep_results`` repeated landings are removed here. With it,
+    that is left to :func:`city_elements`, which removes repeats after
+    projecting the few element fields, so the shuffle never carries whole
+    pages.
     """
     doc = F.col("__doc")
     results = F.try_variant_get(doc, "$.results", "variant")
@@ -73,8 +78,13 @@ def city_envelopes(responses: DataFrame, keep_results: bool = True,
         F.when(reason.isNull(), F.size(results_array)).cast("int").alias("n_results"),
     ]
     if keep_results:
-        cols.append(F.when(reason.isNull(), results_array).alias("results"))
-    return parsed.select(*cols).dropDuplicates(["request_id"])
+        return parsed.select(*cols, F.when(reason.isNull(), results_array).alias("results"))
+    return parsed.select(*cols).distinct()
+
+
+def distinct_envelopes(envelopes: DataFrame) -> DataFrame:
+    """One row per request of :func:`city_envelopes` output, without the results."""
+    return envelopes.drop("results").distinct()
 
 
 def city_elements(envelopes: DataFrame) -> DataFrame:
@@ -82,11 +92,16 @@ def city_elements(envelopes: DataFrame) -> DataFrame:
 
     Columns: request_id, pos (0-based), requested_country, city, country,
     count (BIGINT), parameters (ARRAY<STRING>, NULL when absent or null),
-    fetched_at, ingest_date. Text is kept exactly as sent.
+    fetched_at, ingest_date. Text is kept exactly as sent. Repeated landings
+    of a request are identical, so they are removed by a hash ``distinct``
+    after projection.
     """
-    exploded = envelopes.where(F.col("reason").isNull()).select(
+    # Rejected responses carry NULL results. The outer explode plus a filter
+    # on the generated position keeps Catalyst from inferring a size filter on
+    # ``results`` below the projection, which would parse each body twice.
+    exploded = envelopes.select(
         "request_id", "requested_country", "fetched_at", "ingest_date",
-        F.posexplode("results").alias("pos", "__el"))
+        F.posexplode_outer("results").alias("pos", "__el")).where(F.col("pos").isNotNull())
     el = F.col("__el")
     return exploded.select(
         "request_id", F.col("pos").cast("int").alias("pos"), "requested_country",
@@ -94,7 +109,7 @@ def city_elements(envelopes: DataFrame) -> DataFrame:
         F.try_variant_get(el, "$.country", "string").alias("country"),
         F.try_variant_get(el, "$.count", "bigint").alias("count"),
         F.try_variant_get(el, "$.parameters", "array<string>").alias("parameters"),
-        "fetched_at", "ingest_date")
+        "fetched_at", "ingest_date").distinct()
 
 
 def user_envelopes(responses: DataFrame, keep_body: bool = False,
@@ -104,18 +119,19 @@ def user_envelopes(responses: DataFrame, keep_body: bool = False,
     Columns: request_id, ingest_date, fetched_at, [body], has_results (the body
     is an object with a non-empty results array), reason (NULL when
     accepted) and the six user fields read from the first result exactly as
-    sent. Later results are ignored.
+    sent. Later results are ignored. With ``keep_body`` the raw body is kept
+    for rejected responses only (NULL for accepted ones), so the dedupe
+    shuffle carries bodies just for the few rows a quarantine needs.
     """
     doc = F.col("__doc")
     results = F.try_variant_get(doc, "$.results", "variant")
     results_array = F.try_variant_get(doc, "$.results", "array<variant>")
-    base = ["request_id", "ingest_date", "fetched_at"] + (["body"] if keep_body else [])
-    parsed = responses.select(*base, *([] if keep_body else ["body"]),
-                              parse(F.col("body")).alias("__doc"))
+    base = ["request_id", "ingest_date", "fetched_at"]
+    parsed = responses.select(*base, "body", parse(F.col("body")).alias("__doc"))
     fields = [F.try_variant_get(doc, f"$.results[0].{path}", "string").alias(name)
               for name, path in USER_FIELDS]
     staged = parsed.select(
-        *base,
+        *base, "body",
         first_violation(_envelope_rules(F.col("body"), doc, results, results_array)).alias("__env"),
         F.size(results_array).alias("__n"),
         *fields)
@@ -126,10 +142,14 @@ def user_envelopes(responses: DataFrame, keep_body: bool = False,
     reason = (F.when(F.col("__env").isNotNull(), F.col("__env"))
               .when(F.col("__n") == 0, F.lit("empty_results"))
               .when(missing, F.lit("missing_field")))
+    kept = [F.when(reason.isNotNull(), F.col("body")).alias("body")] if keep_body else []
     out = staged.select(
-        *base,
+        *base, *kept,
         (F.col("__env").isNull() & (F.col("__n") > 0)).alias("has_results"),
         reason.alias("reason"), *USER_COLUMNS)
+    # Repeated landings are identical rows. Deduplicating on request_id (not on
+    # every column) also stops filters on ``reason`` from being pushed below
+    # this point, where they would parse each body a second time.
     return out.dropDuplicates(["request_id"])
 
 

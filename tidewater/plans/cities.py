@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
-from tidewater.functions.envelope import city_elements, city_envelopes
+from tidewater.functions.envelope import city_elements, city_envelopes, distinct_envelopes
 from tidewater.functions.literals import decode_array_literal, encode_array_literal
 from tidewater.functions.records import iso_utc, row_json
 from tidewater.operators.contracts import (INT32_MAX, INT32_MIN, LoadRejected, first_violation,
@@ -156,7 +156,7 @@ def run_city_load_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
 def city_quarantine(responses: DataFrame) -> DataFrame:
     """Rejected responses (pos NULL) and unloadable elements, each with its reason."""
     env = city_envelopes(responses)
-    bad_env = env.where(F.col("reason").isNotNull()).select(
+    bad_env = distinct_envelopes(env).where(F.col("reason").isNotNull()).select(
         "request_id", F.lit(None).cast("int").alias("pos"), "reason")
     bad_rows = (city_elements(env).select("request_id", "pos", first_violation(load_rules()).alias("reason"))
                 .where(F.col("reason").isNotNull()))
