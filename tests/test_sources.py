@@ -141,3 +141,23 @@ def test_jdbc_options_split_ranges():
         jdbc.jdbc_options("u", table="t", query="q")
     with pytest.raises(ValueError):
         jdbc.jdbc_options("u", table="t", partition_column="id")
+
+
+def test_table_documents_serialise_dates_decimals_and_nulls(spark):
+    from decimal import Decimal
+    from tidewater.sinks.search import table_documents
+    df = spark.createDataFrame(
+        [(1, dt.date(2025, 1, 2), Decimal("12.50"), None, dt.datetime(2025, 1, 2, 3, 4, 5, 6))],
+        "id bigint, d date, amount decimal(10,2), note string, ts timestamp")
+    doc = table_documents(df, "things", ["d", "amount", "note", "ts"], "id").first()
+    assert (doc["index"], doc["doc_id"]) == ("things", "1")
+    assert json.loads(doc["doc"]) == {"d": "2025-01-02", "amount": 12.5, "note": None,
+                                      "ts": "2025-01-02T03:04:05.000006Z"}
+
+
+def test_steps_run_in_order_and_pandas_steps_stay_on_executors(spark):
+    from tidewater.operators.steps import pandas_step, run_steps
+    df = spark.range(5)
+    out = run_steps(df, [lambda d: d.withColumn("x", F.col("id") * 2),
+                         pandas_step(lambda p: p.assign(y=p["x"] + 1), "id bigint, x bigint, y bigint")])
+    assert [tuple(r) for r in out.orderBy("id").collect()] == [(i, 2 * i, 2 * i + 1) for i in range(5)]

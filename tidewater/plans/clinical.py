@@ -20,7 +20,7 @@ from tidewater.operators.contracts import drop_columns_strict
 from tidewater.operators.joins import broadcast_if_bounded, left_join_nullsafe
 from tidewater.session import new_run_dir, path_join
 from tidewater.sinks.files import write_csv, write_json_lines
-from tidewater.sinks.search import index_documents
+from tidewater.sinks.search import index_documents, table_documents
 from tidewater.sources.files import read_csv, read_json_lines
 from tidewater.sources.tables import Tables
 
@@ -624,22 +624,9 @@ PATIENT_INDEX_COLUMNS = ["id", "first_name", "last_name", "sex", "birth_date", "
 
 def patient_documents(patients: DataFrame, index: str = "patients",
                       columns: list[str] = PATIENT_INDEX_COLUMNS) -> DataFrame:
-    """One search document per patient with only ``columns``.
-
-    doc_id is the id as decimal text, so reindexing replaces documents.
-    Dates are ``yyyy-MM-dd``, timestamps ISO-8601 in UTC, NULL values null.
-    """
-    fields = []
-    for c in columns:
-        dtype = patients.schema[c].dataType.typeName()
-        if dtype == "timestamp":
-            fields.append(iso_utc(F.col(c)).alias(c))
-        elif dtype == "date":
-            fields.append(F.date_format(F.col(c), "yyyy-MM-dd").alias(c))
-        else:
-            fields.append(F.col(c))
-    return patients.select(F.lit(index).alias("index"), F.col("id").cast("string").alias("doc_id"),
-                           row_json(*fields).alias("doc"))
+    """One search document per patient with only ``columns``; doc_id is the id
+    as decimal text, so reindexing replaces documents."""
+    return table_documents(patients, index, columns, "id")
 
 
 def run_index_patients(spark: SparkSession, tables_dir: str, index: str = "patients") -> DataFrame:

@@ -15,6 +15,9 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, TimestampType
+
+from tidewater.functions.records import iso_utc, row_json
 
 Batch = list[tuple[str, str, str]]  # (index, doc_id, doc)
 
@@ -25,6 +28,27 @@ def bulk_lines(index: F.Column, doc_id: F.Column, doc: F.Column) -> F.Column:
     return F.concat_ws("\n", action, doc)
 
 
+def table_documents(df: DataFrame, index: str, columns: list[str], id_col: str) -> DataFrame:
+    """One document per row of ``df``: ``index, doc_id, doc``.
+
+    Only ``columns`` enter the document. ``doc_id`` is the text of
+    ``id_col``, so a rerun replaces documents. Values serialise as JSON:
+    dates as ``yyyy-MM-dd``, timestamps as ISO-8601 UTC, decimals as exact
+    numbers, NULL as null.
+    """
+    fields = []
+    for c in columns:
+        dtype = df.schema[c].dataType
+        ref = F.col(c)
+        if isinstance(dtype, TimestampType):
+            ref = iso_utc(ref)
+        elif isinstance(dtype, DateType):
+            ref = F.date_format(ref, "yyyy-MM-dd")
+        fields.append(ref.alias(c))
+    return df.select(F.lit(index).alias("index"), F.col(id_col).cast("string").alias("doc_id"),
+                     row_json(*fields).alias("doc"))
+
+
 def index_documents(docs: DataFrame, client: Callable[[Batch], None] | None = None,
                     bulk_path: str | None = None, batch_size: int = 500) -> DataFrame:
     """Index ``docs`` (columns index, doc_id, doc) and return them.
