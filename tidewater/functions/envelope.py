@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators.contracts import first_violation
+from tidewater.operators.partitioning import spread_if_narrow
 
 # A valid JSON text is an object when its first non-blank character is "{".
 _OBJECT_START = r"^[ \t\r\n]*\{"
@@ -67,7 +68,7 @@ def city_envelopes(responses: DataFrame, keep_results: bool = True,
     doc = F.col("__doc")
     results = F.try_variant_get(doc, "$.results", "variant")
     results_array = F.try_variant_get(doc, "$.results", "array<variant>")
-    parsed = responses.select(
+    parsed = spread_if_narrow(responses).select(
         "request_id", "ingest_date", "fetched_at",
         F.col("params").getItem("country").alias("requested_country"),
         "body", parse(F.col("body")).alias("__doc"))
@@ -127,7 +128,7 @@ def user_envelopes(responses: DataFrame, keep_body: bool = False,
     results = F.try_variant_get(doc, "$.results", "variant")
     results_array = F.try_variant_get(doc, "$.results", "array<variant>")
     base = ["request_id", "ingest_date", "fetched_at"]
-    parsed = responses.select(*base, "body", parse(F.col("body")).alias("__doc"))
+    parsed = spread_if_narrow(responses).select(*base, "body", parse(F.col("body")).alias("__doc"))
     fields = [F.try_variant_get(doc, f"$.results[0].{path}", "string").alias(name)
               for name, path in USER_FIELDS]
     staged = parsed.select(

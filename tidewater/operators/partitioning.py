@@ -1,0 +1,20 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over all task slots when it has fewer partitions than the
+    session's default parallelism.
+
+    A small input stored as one Parquet row group is scanned by one task;
+    CPU-heavy per-row work such as parsing JSON bodies then runs on one core.
+    A large input has many splits already and is returned unchanged, so no
+    shuffle is added where the scan is parallel.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidewater.operators.partitioning import spread_if_narrow
 from tidewater.functions.literals import (ROW_WRAPPER_PREFIX, ROW_WRAPPER_SUFFIX, python_literal_to_json,
                                           strip_wrapper)
 
@@ -20,7 +21,7 @@ def parse_python_records(texts: DataFrame, text_col: str = "text",
     bare None/True/False mapped) and parsed with the declared schema.
     """
     parsed = F.from_json(python_literal_to_json(F.col(text_col)), schema)
-    return texts.select(parsed.alias("r")).select("r.*")
+    return spread_if_narrow(texts).select(parsed.alias("r")).select("r.*")
 
 
 def unwrap_payloads(texts: DataFrame, text_col: str = "text") -> DataFrame:
