@@ -13,17 +13,19 @@ def with_dense_id(df: DataFrame, order_by: list[str], id_col: str = "id", start:
     """Add ``id_col`` numbering rows ``start, start+1, ...`` in ``order_by`` order.
 
     ``order_by`` must be a unique key so the numbering is repeatable. Rows are
-    range-partitioned and sorted within partitions; the partition index and
+    range-partitioned (``num_partitions`` ranges, or as many as the shuffle
+    settings give) and sorted within partitions; the partition index and
     the row index inside it then come from ``monotonically_increasing_id``.
     The tagged rows are checkpointed to the shared folder so both uses below
     see one fixed assignment, even after an executor loss. Only the per
     partition counts (one row per partition) pass through a small window to
     become offsets, which are broadcast back.
     """
-    spark = df.sparkSession
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (df.repartitionByRange(parts, *order_by)
-              .sortWithinPartitions(*order_by)
+    # Without an explicit count adaptive execution may merge neighbouring
+    # ranges, which keeps the global order.
+    ranged = (df.repartitionByRange(num_partitions, *order_by) if num_partitions
+              else df.repartitionByRange(*order_by))
+    tagged = (ranged.sortWithinPartitions(*order_by)
               .withColumn("__mid", F.monotonically_increasing_id()))
     tagged = tagged.checkpoint(eager=True)
     tagged = (tagged.withColumn("__part", F.shiftright("__mid", _ROW_BITS))
