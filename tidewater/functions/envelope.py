@@ -83,11 +83,6 @@ def city_envelopes(responses: DataFrame, keep_results: bool = True,
     return parsed.select(*cols).distinct()
 
 
-def distinct_envelopes(envelopes: DataFrame) -> DataFrame:
-    """One row per request of :func:`city_envelopes` output, without the results."""
-    return envelopes.drop("results").distinct()
-
-
 def city_elements(envelopes: DataFrame) -> DataFrame:
     """One row per result element of accepted city responses, in array order.
 

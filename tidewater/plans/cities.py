@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
-from tidewater.functions.envelope import city_elements, city_envelopes, distinct_envelopes
+from tidewater.functions.envelope import city_elements, city_envelopes
 from tidewater.functions.literals import decode_array_literal, encode_array_literal
 from tidewater.functions.records import iso_utc, row_json
 from tidewater.operators.contracts import (INT32_MAX, INT32_MIN, LoadRejected, first_violation,
@@ -154,13 +154,23 @@ def run_city_load_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def city_quarantine(responses: DataFrame) -> DataFrame:
-    """Rejected responses (pos NULL) and unloadable elements, each with its reason."""
+    """Rejected responses (pos NULL) and unloadable elements, each with its reason.
+
+    One pass: an outer explode gives rejected responses a single row with a
+    NULL position, and element rules apply to the exploded rows.
+    """
     env = city_envelopes(responses)
-    bad_env = distinct_envelopes(env).where(F.col("reason").isNotNull()).select(
-        "request_id", F.lit(None).cast("int").alias("pos"), "reason")
-    bad_rows = (city_elements(env).select("request_id", "pos", first_violation(load_rules()).alias("reason"))
-                .where(F.col("reason").isNotNull()))
-    return bad_env.unionByName(bad_rows)
+    rows = env.select("request_id", F.col("reason").alias("__env"),
+                      F.posexplode_outer("results").alias("pos", "__el"))
+    el = F.col("__el")
+    fields = rows.select(
+        "request_id", F.col("pos").cast("int").alias("pos"), "__env",
+        F.try_variant_get(el, "$.city", "string").alias("city"),
+        F.try_variant_get(el, "$.country", "string").alias("country"),
+        F.try_variant_get(el, "$.count", "bigint").alias("count"))
+    reason = F.coalesce(F.col("__env"), F.when(F.col("pos").isNotNull(), first_violation(load_rules())))
+    return (fields.select("request_id", "pos", reason.alias("reason"))
+            .where(F.col("reason").isNotNull()).distinct())
 
 
 CITY_QUARANTINE_SQL = CITY_ELEMENTS_CTE + """

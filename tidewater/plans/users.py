@@ -317,10 +317,33 @@ def run_ingest_users_keep_first(spark: SparkSession, tables_dir: str) -> DataFra
     return load_keep_first(spark, t.user_responses, target, path_join(root, "quarantine"))
 
 
+def keep_first_target(responses: DataFrame, target: DataFrame) -> DataFrame:
+    """The target after a keep-first keyed append, computed in one pass.
+
+    Target rows and accepted responses are unioned and one row is picked per
+    email: a target row (priority 0) wins, else the earliest accepted
+    response in arrival order. Each input is read once.
+    """
+    return _pick_with_target(responses, target, latest=False)
+
+
+def _pick_with_target(responses: DataFrame, target: DataFrame, latest: bool) -> DataFrame:
+    acc = accepted_users(user_envelopes(responses))
+    nothing = [F.lit(None).cast(t) for t in ("date", "timestamp", "bigint")]
+    current = target.select(*USER_COLUMNS, *[c.alias(n) for c, n in zip(nothing, ARRIVAL)],
+                            F.lit(0).alias("__src"))
+    incoming = acc.select(*USER_COLUMNS, *ARRIVAL, F.lit(1).alias("__src"))
+    both = current.unionByName(incoming)
+    # Keep-first takes the smallest (source, arrival): the target row, else the
+    # earliest response. Upsert takes the greatest: the latest response, else
+    # the target row.
+    order = ["__src", *ARRIVAL]
+    return pick_per_key(both, ["email"], order, USER_COLUMNS, latest=latest).select(*USER_COLUMNS)
+
+
 def users_by_country(responses: DataFrame, target: DataFrame) -> DataFrame:
     """Users per country in the target after a keep-first load."""
-    loaded = target.select(*USER_COLUMNS).unionByName(new_accounts(responses, target).select(*USER_COLUMNS))
-    return loaded.groupBy("country").agg(F.count(F.lit(1)).alias("n_users"))
+    return keep_first_target(responses, target).groupBy("country").agg(F.count(F.lit(1)).alias("n_users"))
 
 
 USERS_BY_COUNTRY_SQL = USER_VERDICTS_CTE + """
@@ -379,11 +402,12 @@ def run_ingest_users_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_latest(target: DataFrame, responses: DataFrame) -> DataFrame:
     """Upsert: each email with accepted responses takes its latest response;
-    other target rows stay. Applying it twice gives the same table."""
-    acc = accepted_users(user_envelopes(responses))
-    latest = pick_per_key(acc, ["email"], ARRIVAL, USER_COLUMNS, latest=True).select(*USER_COLUMNS)
-    kept = target.select(*USER_COLUMNS).join(latest.select("email"), "email", "left_anti")
-    return kept.select(*USER_COLUMNS).unionByName(latest)
+    other target rows stay. Applying it twice gives the same table.
+
+    One pass: target rows (priority 0) and accepted responses (priority 1)
+    are unioned and the greatest (priority, arrival) row is kept per email.
+    """
+    return _pick_with_target(responses, target, latest=True)
 
 
 USER_ACCOUNTS_MERGE_SQL = USER_VERDICTS_CTE + """
