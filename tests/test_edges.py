@@ -360,3 +360,11 @@ def test_union_of_daily_batches_equals_all_days(spark, small_dir):
     rest = users.accepted_users_all_days(t.user_responses.where(~F.col("ingest_date").isin(days)))
     got = union_batches(parts + [rest])
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, everything.collect()), key=repr)
+
+
+def test_orphan_report_has_four_zero_rows_without_links(spark):
+    diseases = spark.createDataFrame([(1, "Flu", None, None, TS)], DISEASES)
+    patients = spark.createDataFrame([(10, "F")], PATIENTS)
+    got = {r["problem"]: r["n_links"] for r in
+           clinical.orphan_link_report(spark.createDataFrame([], LINKS), patients, diseases).collect()}
+    assert got == {"null_patient": 0, "unknown_patient": 0, "null_disease": 0, "unknown_disease": 0}

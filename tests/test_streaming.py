@@ -22,6 +22,7 @@ def test_disease_counts_restart_equals_batch(spark, small_dir, tmp_out):
         bucketed.where(F.col("__b") == i).drop("__b", "__k").coalesce(1).write.parquet(f"{src}/b{i}")
         table = jobs.stream_disease_counts(spark, src + "/*", t.disease, **kw)
     again = jobs.stream_disease_counts(spark, src + "/*", t.disease, **kw)
+    assert again.rows_read == 0
     want = clinical.disease_counts(t.patient_disease, t.disease)
     got = table.read().select("disease_name", F.col("n_links").alias("n_patients"))
     assert rows_of_spark(got) == rows_of_spark(want)
@@ -66,12 +67,15 @@ def test_user_catchup_restart_reads_only_new_days(spark, small_dir, tmp_out):
     jobs.land_by_ingest_date(resp.where(F.col("ingest_date") < F.lit(cut)), landing)
     first = jobs.stream_users_catchup(spark, landing, **kw)
     n_commits = spark.read.json(f"{tmp_out}/users/_commits").count()
-    jobs.land_by_ingest_date(resp.where(F.col("ingest_date") >= F.lit(cut)), landing)
+    later = resp.where(F.col("ingest_date") >= F.lit(cut))
+    jobs.land_by_ingest_date(later, landing)
     table = jobs.stream_users_catchup(spark, landing, **kw)
     assert spark.read.json(f"{tmp_out}/users/_commits").count() > n_commits
+    assert table.rows_read == later.count()
+    assert first.rows_read == resp.count() - later.count()
+    assert jobs.stream_users_catchup(spark, landing, **kw).rows_read == 0
     got = table.read().select(*users.USER_COLUMNS)
     want = users.first_response_per_email(resp).select(*users.USER_COLUMNS)
     assert rows_of_spark(got) == rows_of_spark(want)
     rejected = spark.read.parquet(f"{tmp_out}/q/*").select("request_id").distinct().count()
     assert rejected == users.rejected_users(resp).count()
-    assert first is not None

@@ -416,23 +416,30 @@ def run_disease_name_collisions(spark: SparkSession, tables_dir: str) -> DataFra
 def orphan_link_report(links: DataFrame, patients: DataFrame, diseases: DataFrame) -> DataFrame:
     """Exactly four rows: links with NULL or unknown patient, NULL or unknown disease.
 
-    Links are first counted per key value, so each membership test joins one
-    row per distinct key with the dimension's ids.
+    One scan of the links: each link contributes a ("patient", id) and a
+    ("disease", id) key, keys are counted, and the counts are joined once with
+    the known ids of both dimensions, so the join sees one row per distinct key.
     """
-    def problems(key: str, dim: DataFrame, null_name: str, unknown_name: str) -> DataFrame:
-        per_key = links.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-        known = dim.select(F.col("id").alias(key), F.lit(True).alias("known"))
-        joined = per_key.join(known, key, "left")
-        one = joined.agg(
-            F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("n"))), F.lit(0)).alias("a"),
-            F.coalesce(F.sum(F.when(F.col(key).isNotNull() & F.col("known").isNull(), F.col("n"))),
-                       F.lit(0)).alias("b"))
-        return one.select(F.inline(F.array(
-            F.struct(F.lit(null_name).alias("problem"), F.col("a").cast("bigint").alias("n_links")),
-            F.struct(F.lit(unknown_name).alias("problem"), F.col("b").cast("bigint").alias("n_links")))))
-
-    return (problems("patient_id", patients, "null_patient", "unknown_patient")
-            .unionByName(problems("disease_id", diseases, "null_disease", "unknown_disease")))
+    keys = links.select(F.inline(F.array(
+        F.struct(F.lit("patient").alias("kind"), F.col("patient_id").alias("key")),
+        F.struct(F.lit("disease").alias("kind"), F.col("disease_id").alias("key")))))
+    per_key = keys.groupBy("kind", "key").agg(F.count(F.lit(1)).alias("n"))
+    known = (patients.select(F.lit("patient").alias("kind"), F.col("id").alias("key"))
+             .unionByName(diseases.select(F.lit("disease").alias("kind"), F.col("id").alias("key")))
+             .distinct().withColumn("known", F.lit(True)))
+    joined = per_key.join(known, ["kind", "key"], "left")
+
+    def total(kind: str, unknown: bool):
+        cond = (F.col("kind") == kind) & (
+            (F.col("key").isNotNull() & F.col("known").isNull()) if unknown else F.col("key").isNull())
+        return F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0)).cast("bigint")
+
+    totals = joined.agg(*[total(kind, unknown).alias(f"{kind}_{unknown}")
+                          for kind in ("patient", "disease") for unknown in (False, True)])
+    names = [("null_patient", "patient_False"), ("unknown_patient", "patient_True"),
+             ("null_disease", "disease_False"), ("unknown_disease", "disease_True")]
+    return totals.select(F.inline(F.array(*[
+        F.struct(F.lit(problem).alias("problem"), F.col(col).alias("n_links")) for problem, col in names])))
 
 
 ORPHAN_LINK_REPORT_SQL = """

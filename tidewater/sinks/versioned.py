@@ -34,6 +34,7 @@ class VersionedTable:
         self.root = root
         self.schema = schema
         self._commits = path_join(root, "_commits")
+        self.rows_read = 0  # input rows of the last streaming run applied to this table
 
     def _latest_commit(self):
         try:

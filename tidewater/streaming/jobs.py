@@ -57,7 +57,7 @@ def stream_disease_counts(spark: SparkSession, source: str, diseases: DataFrame,
     table = VersionedTable(spark, table_root, DISEASE_COUNT_SCHEMA)
     schema = StructType([StructField("patient_id", LongType()), StructField("disease_id", LongType())])
     stream = file_stream(spark, source, schema, glob, max_files_per_trigger)
-    run_available(stream, apply_once(table, merge_disease_counts(diseases)), checkpoint)
+    table.rows_read = run_available(stream, apply_once(table, merge_disease_counts(diseases)), checkpoint)
     return table
 
 
@@ -99,7 +99,7 @@ def stream_run_labels(spark: SparkSession, source: str, table_root: str, checkpo
     table = VersionedTable(spark, table_root, RUN_LABEL_SCHEMA)
     schema = StructType([StructField("run_id", LongType()), StructField("accuracy", DoubleType())])
     stream = file_stream(spark, source, schema, glob, max_files_per_trigger)
-    run_available(stream, apply_once(table, merge_run_labels(threshold)), checkpoint)
+    table.rows_read = run_available(stream, apply_once(table, merge_run_labels(threshold)), checkpoint)
     return table
 
 
@@ -127,7 +127,7 @@ def stream_city_snapshot(spark: SparkSession, source: str, table_root: str, chec
         StructField("params", MapType(StringType(), StringType())),
         StructField("status", IntegerType()), StructField("body", StringType())])
     stream = file_stream(spark, source, schema, glob, max_files_per_trigger)
-    run_available(stream, apply_once(table, merge_city_snapshot), checkpoint)
+    table.rows_read = run_available(stream, apply_once(table, merge_city_snapshot), checkpoint)
     return table
 
 
@@ -179,7 +179,7 @@ def stream_users_catchup(spark: SparkSession, landing: str, table_root: str, qua
     earliest accepted response per email."""
     table = VersionedTable(spark, table_root, USER_STATE_SCHEMA)
     stream = file_stream(spark, landing, RESPONSE_SCHEMA, None, max_files_per_trigger)
-    run_available(stream, apply_once(table, merge_first_users(quarantine_root)), checkpoint)
+    table.rows_read = run_available(stream, apply_once(table, merge_first_users(quarantine_root)), checkpoint)
     return table
 
 

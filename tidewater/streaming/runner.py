@@ -33,8 +33,12 @@ def apply_once(table: VersionedTable, merge: Callable[[DataFrame, DataFrame, int
     return apply
 
 
-def run_available(stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    """Process all input available now, in micro-batches, then stop."""
+def run_available(stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str) -> int:
+    """Process all input available now, in micro-batches, then stop.
+
+    Returns the number of input rows this run read (0 when the checkpoint
+    shows everything was processed before).
+    """
     query = (stream.writeStream.foreachBatch(apply)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
@@ -43,3 +47,4 @@ def run_available(stream: DataFrame, apply: Callable[[DataFrame, int], None], ch
     err = query.exception()
     if err is not None:
         raise RuntimeError(f"streaming query failed: {err}")
+    return sum(int(p.get("numInputRows", 0)) for p in query.recentProgress)
