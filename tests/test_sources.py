@@ -161,3 +161,51 @@ def test_steps_run_in_order_and_pandas_steps_stay_on_executors(spark):
     out = run_steps(df, [lambda d: d.withColumn("x", F.col("id") * 2),
                          pandas_step(lambda p: p.assign(y=p["x"] + 1), "id bigint, x bigint, y bigint")])
     assert [tuple(r) for r in out.orderBy("id").collect()] == [(i, 2 * i, 2 * i + 1) for i in range(5)]
+
+
+def test_fetch_and_land_jobs_parse_like_landed_tables(spark, tmp_out):
+    from tidewater.functions.envelope import city_elements, city_envelopes, user_envelopes
+
+    class FakeUserApi:
+        """Stand-in user API: one made-up user per call."""
+
+        def __call__(self, params):
+            return 200, json.dumps({"results": [{"name": {"first": "Ana", "last": "Lee"},
+                                                 "location": {"country": "Nowhere"},
+                                                 "email": "ana@example.test",
+                                                 "login": {"username": "007", "password": "pw"}}]})
+
+    class FakeCityApi:
+        """Stand-in city API: two made-up cities per page."""
+
+        def __call__(self, params):
+            page = int(params["page"])
+            return 200, json.dumps({"results": [{"city": f"c{page}-{i}", "country": params["country"],
+                                                 "count": i, "parameters": ["pm25"]} for i in range(2)]})
+
+    landed = http.fetch_users(spark, FakeUserApi, 4, f"{tmp_out}/users", partitions=2)
+    env = user_envelopes(landed).collect()
+    assert len(env) == 4 and all(r.reason is None and r.username == "007" for r in env)
+    cities = http.fetch_cities(spark, FakeCityApi, "PT", 3, f"{tmp_out}/cities")
+    rows = city_elements(city_envelopes(cities)).collect()
+    assert sorted(r.city for r in rows) == ["c1-0", "c1-1", "c2-0", "c2-1", "c3-0", "c3-1"]
+
+
+def test_continuous_stream_resumes_from_checkpoint(spark, tmp_out):
+    from tidewater.sinks.versioned import VersionedTable
+    from tidewater.streaming.runner import apply_once, file_stream, start_continuous
+    schema = spark.createDataFrame([], "k bigint").schema
+    table = VersionedTable(spark, f"{tmp_out}/t", spark.createDataFrame([], "k bigint, n bigint").schema)
+    merge = lambda cur, batch, _: (cur.unionByName(batch.groupBy("k").count().withColumnRenamed("count", "n"))
+                                   .groupBy("k").agg(F.sum("n").alias("n")))
+    spark.range(3).withColumnRenamed("id", "k").write.parquet(f"{tmp_out}/src/a")
+    q = start_continuous(file_stream(spark, f"{tmp_out}/src/*", schema), apply_once(table, merge),
+                         f"{tmp_out}/ckpt", "1 second")
+    q.processAllAvailable()
+    q.stop()
+    spark.range(3).withColumnRenamed("id", "k").write.parquet(f"{tmp_out}/src/b")
+    q = start_continuous(file_stream(spark, f"{tmp_out}/src/*", schema), apply_once(table, merge),
+                         f"{tmp_out}/ckpt", "1 second")
+    q.processAllAvailable()
+    q.stop()
+    assert sorted(map(tuple, table.read().collect())) == [(0, 2), (1, 2), (2, 2)]

@@ -107,3 +107,25 @@ def land_responses(responses: DataFrame, landing: str) -> None:
 def parse_json_filter(body: str) -> object:
     """The default response filter: the body parsed as JSON."""
     return json.loads(body)
+
+
+def fetch_users(spark: SparkSession, client_factory: Callable[[], Client], n: int, landing: str,
+                first_request_id: int = 1, ingest_date: dt.date | None = None,
+                partitions: int | None = None) -> DataFrame:
+    """Call the user API ``n`` times (one user per call) and land the responses.
+
+    Returns the landed rows read back from ``landing``, so later steps never
+    repeat a call.
+    """
+    requests = repeated_requests(spark, n, first_request_id, partitions=partitions)
+    land_responses(fetch_responses(requests, client_factory, ingest_date), landing)
+    return spark.read.parquet(landing)
+
+
+def fetch_cities(spark: SparkSession, client_factory: Callable[[], Client], country: str, pages: int,
+                 landing: str, limit: int = 100, first_request_id: int = 1,
+                 ingest_date: dt.date | None = None) -> DataFrame:
+    """Call the city API for ``pages`` pages of one country and land the responses."""
+    requests = paged_requests(spark, country, pages, limit, first_request_id)
+    land_responses(fetch_responses(requests, client_factory, ingest_date), landing)
+    return spark.read.parquet(landing)

@@ -48,3 +48,16 @@ def run_available(stream: DataFrame, apply: Callable[[DataFrame, int], None], ch
     if err is not None:
         raise RuntimeError(f"streaming query failed: {err}")
     return sum(int(p.get("numInputRows", 0)) for p in query.recentProgress)
+
+
+def start_continuous(stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str,
+                     interval: str = "1 minute"):
+    """Start a long-running query that applies new input every ``interval``.
+
+    Returns the ``StreamingQuery``; stopping and restarting it with the same
+    checkpoint resumes where it left off.
+    """
+    return (stream.writeStream.foreachBatch(apply)
+            .option("checkpointLocation", checkpoint)
+            .trigger(processingTime=interval)
+            .start())
