@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import checkpointed
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -27,7 +29,7 @@ def with_dense_id(df: DataFrame, order_by: list[str], id_col: str = "id", start:
               else df.repartitionByRange(*order_by))
     tagged = (ranged.sortWithinPartitions(*order_by)
               .withColumn("__mid", F.monotonically_increasing_id()))
-    tagged = tagged.checkpoint(eager=True)
+    tagged = checkpointed(tagged)
     tagged = (tagged.withColumn("__part", F.shiftright("__mid", _ROW_BITS))
               .withColumn("__row", F.col("__mid").bitwiseAND((1 << _ROW_BITS) - 1)))
     counts = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))

@@ -26,7 +26,7 @@ from tidewater.operators.contracts import (INT32_MAX, INT32_MIN, LoadRejected, f
 from tidewater.operators.dense_ids import with_dense_id
 from tidewater.operators.joins import broadcast_if_bounded
 from tidewater.operators.keyed import pick_per_key
-from tidewater.session import new_run_dir, path_join
+from tidewater.session import checkpointed, new_run_dir, path_join
 from tidewater.sinks.files import write_csv
 from tidewater.sinks.search import index_documents
 from tidewater.sinks.versioned import VersionedTable
@@ -209,8 +209,8 @@ def refresh_air_quality(spark: SparkSession, responses: DataFrame, table: Versio
     and the previous version stays in force. Loaded rows get ids 1, 2, ...
     in (request_id, pos) order, so a rerun reproduces rows and ids.
     """
-    candidates = air_quality_candidates(responses, country).withColumn(
-        "reason", first_violation(load_rules())).checkpoint()
+    candidates = checkpointed(air_quality_candidates(responses, country).withColumn(
+        "reason", first_violation(load_rules())))
     bad = candidates.where(F.col("reason").isNotNull())
     if strict:
         examples = bad.select("request_id", "pos", "reason").limit(20).collect()
@@ -378,7 +378,7 @@ def snapshot_documents(snapshot: DataFrame, index: str = "air_quality") -> DataF
 def run_index_city_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the snapshot's bulk document file and return the documents."""
     out = new_run_dir(spark, "index_city_snapshots")
-    docs = snapshot_documents(city_latest_snapshot(Tables(spark, tables_dir).city_responses)).checkpoint()
+    docs = checkpointed(snapshot_documents(city_latest_snapshot(Tables(spark, tables_dir).city_responses)))
     index_documents(docs, bulk_path=out)
     return docs
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tidewater.functions.records import utc_date
 from tidewater.operators.contracts import drop_columns_strict
 from tidewater.operators.joins import broadcast_if_bounded, left_join_nullsafe
-from tidewater.session import new_run_dir, path_join
+from tidewater.session import checkpointed, new_run_dir, path_join
 from tidewater.sinks.files import write_csv, write_json_lines
 from tidewater.sinks.search import index_documents, table_documents
 from tidewater.sources.files import read_csv, read_json_lines
@@ -109,7 +109,7 @@ def run_disease_counts_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     (header name_disease,number_pacients) and return the array row."""
     t = Tables(spark, tables_dir)
     out = new_run_dir(spark, "disease_counts_json")
-    result = disease_counts_json(t.patient_disease, t.disease).checkpoint()
+    result = checkpointed(disease_counts_json(t.patient_disease, t.disease))
     write_csv(json_array_to_rows(result), out)
     return result
 
@@ -639,6 +639,6 @@ def patient_documents(patients: DataFrame, index: str = "patients",
 def run_index_patients(spark: SparkSession, tables_dir: str, index: str = "patients") -> DataFrame:
     """Write the patients' bulk document file (no client given) and return the documents."""
     out = new_run_dir(spark, "index_patients")
-    docs = patient_documents(Tables(spark, tables_dir).patient, index).checkpoint()
+    docs = checkpointed(patient_documents(Tables(spark, tables_dir).patient, index))
     index_documents(docs, bulk_path=out)
     return docs

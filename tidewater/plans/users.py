@@ -21,7 +21,7 @@ from pyspark.errors import AnalysisException
 from tidewater.functions.envelope import USER_COLUMNS, accepted_users, user_envelopes
 from tidewater.operators.contracts import LoadRejected, violations
 from tidewater.operators.keyed import keys_in_conflict, new_keys_only, pick_per_key
-from tidewater.session import new_run_dir, path_join
+from tidewater.session import checkpointed, new_run_dir, path_join
 from tidewater.sinks.files import write_csv
 from tidewater.sources.files import read_csv
 from tidewater.sources.tables import Tables
@@ -296,7 +296,7 @@ def load_keep_first(spark: SparkSession, responses: DataFrame, target_path: str,
     each email the target lacks. A rerun appends nothing."""
     target = ensure_table(spark, target_path, USERS_SCHEMA)
     rejected_users(responses).write.mode("overwrite").parquet(quarantine_path)
-    additions = new_accounts(responses, target).select(*USER_COLUMNS).checkpoint()
+    additions = checkpointed(new_accounts(responses, target).select(*USER_COLUMNS))
     additions.write.mode("append").parquet(target_path)
     return spark.read.parquet(target_path)
 
@@ -368,7 +368,7 @@ def load_strict(spark: SparkSession, responses: DataFrame, target_path: str,
     to ``max_examples`` conflicting emails, and the target is left as it was.
     """
     target = ensure_table(spark, target_path, USERS_SCHEMA)
-    acc = accepted_users(user_envelopes(responses)).checkpoint()
+    acc = checkpointed(accepted_users(user_envelopes(responses)))
     conflicts = keys_in_conflict(acc, target, "email", "request_id")
     examples = [r["email"] for r in conflicts.select("email").limit(max_examples).collect()]
     if examples:
@@ -468,10 +468,10 @@ def resolve_strict_days(acc: DataFrame, target: DataFrame) -> DataFrame:
     marked = per_day_email.join(in_target.withColumn("__t", F.lit(True)), "email", "left")
     days = marked.groupBy("ingest_date").agg(
         F.max((F.col("n") > 1) | F.col("__t").isNotNull()).alias("blocked_alone"))
-    shared = (marked.where(F.col("__t").isNull())
-              .select("ingest_date", "email")
-              .withColumn("__days", F.count(F.lit(1)).over(Window.partitionBy("email")))
-              .where(F.col("__days") > 1).select("ingest_date", "email")).checkpoint()
+    shared = checkpointed(marked.where(F.col("__t").isNull())
+                          .select("ingest_date", "email")
+                          .withColumn("__days", F.count(F.lit(1)).over(Window.partitionBy("email")))
+                          .where(F.col("__days") > 1).select("ingest_date", "email"))
 
     status = {r["ingest_date"]: (False if r["blocked_alone"] else None) for r in days.collect()}
     while any(v is None for v in status.values()):
@@ -510,7 +510,7 @@ def load_strict_daily(responses: DataFrame, target: DataFrame) -> tuple[DataFram
     rows that were already present have ``loaded_on`` NULL. The report lists
     each refused day with its conflicting emails.
     """
-    acc = accepted_users(user_envelopes(responses)).checkpoint()
+    acc = checkpointed(accepted_users(user_envelopes(responses)))
     days = resolve_strict_days(acc, target)
     accepted_days = days.where("accepted").select("ingest_date")
     loaded = (acc.join(F.broadcast(accepted_days), "ingest_date", "left_semi")

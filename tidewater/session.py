@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session time, adaptive execution with
 # skew splitting, and Arrow for the few pandas steps.
@@ -65,3 +65,14 @@ def path_join(base: str, *parts: str) -> str:
     if "://" in base:
         return "/".join([base.rstrip("/"), *parts])
     return os.path.join(base, *parts)
+
+
+def checkpointed(df: DataFrame, eager: bool = True) -> DataFrame:
+    """``df.checkpoint()`` into the shared folder, resolving it first.
+
+    Cuts the lineage with a reliable copy (never an executor-local one), so
+    a lost executor does not force recomputation from the sources, and a
+    nondeterministic step upstream is fixed once.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=eager)

@@ -12,7 +12,7 @@ from tidewater.operators.joins import broadcast_if_bounded
 from tidewater.operators.keyed import pick_per_key
 from tidewater.plans import cities, models
 from tidewater.plans.users import ARRIVAL, USER_VERDICTS_CTE
-from tidewater.session import new_run_dir, path_join
+from tidewater.session import checkpointed, new_run_dir, path_join
 from tidewater.sinks.versioned import VersionedTable
 from tidewater.sources.tables import Tables
 from tidewater.streaming.runner import apply_once, file_stream, run_available
@@ -158,7 +158,7 @@ def merge_first_users(quarantine_root: str):
     arrival order across the table and the batch; rejected responses of the
     batch are written to the quarantine folder of that batch."""
     def merge(current: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
-        env = user_envelopes(batch, keep_body=True).checkpoint()
+        env = checkpointed(user_envelopes(batch, keep_body=True))
         rejected = env.where(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.fieldNames())
         rejected.write.mode("overwrite").parquet(path_join(quarantine_root, f"batch={batch_id}"))
         acc = accepted_users(env).select(*USER_STATE_SCHEMA.fieldNames())
