@@ -368,3 +368,21 @@ def test_orphan_report_has_four_zero_rows_without_links(spark):
     got = {r["problem"]: r["n_links"] for r in
            clinical.orphan_link_report(spark.createDataFrame([], LINKS), patients, diseases).collect()}
     assert got == {"null_patient": 0, "unknown_patient": 0, "null_disease": 0, "unknown_disease": 0}
+
+
+def test_city_documents_match_the_snapshot(spark, small_dir, tmp_out):
+    from tidewater.sinks.search import index_documents
+    t = cities.Tables(spark, small_dir)
+    snap = {(r["country"], r["city"]): r for r in cities.city_latest_snapshot(t.city_responses).collect()}
+    docs = cities.snapshot_documents(cities.city_latest_snapshot(t.city_responses))
+    index_documents(docs, bulk_path=f"{tmp_out}/bulk")
+    rows = docs.collect()
+    assert len({r["doc_id"] for r in rows}) == len(rows) == len(snap)
+    for r in rows:
+        body = json.loads(r["doc"])
+        want = snap[(body["country"], body["city"])]
+        assert r["index"] == "air_quality" and r["doc_id"] == f"{body['country']}/{body['city']}"
+        assert (body["count"], body["parameters"]) == (want["count"], want["parameters"])
+        ts = dt.datetime.strptime(body["fetched_at"], "%Y-%m-%dT%H:%M:%S.%fZ")
+        assert ts == want["fetched_at"]
+    assert len(spark.read.text(f"{tmp_out}/bulk").collect()) == 2 * len(rows)

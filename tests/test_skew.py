@@ -30,8 +30,9 @@ def skewed_dir(spark, small_dir, tmp_path_factory):
     links = t.patient_disease
     n = links.count()
     hot_id = t.disease.orderBy("id").first()["id"]
-    # Half as many extra rows on one disease, and as many with NULL patient.
-    hot = spark.range(n // 2).select((F.col("id") % 50 + 1).alias("patient_id"))
+    hot_patient = t.patient.orderBy("id").first()["id"]
+    # Half as many extra rows on one disease and one patient, and as many with NULL patient.
+    hot = spark.range(n // 2).select(F.lit(hot_patient).alias("patient_id"))
     hot = hot.select(F.col("patient_id").cast("bigint"), F.lit(hot_id).cast("bigint").alias("disease_id"),
                      F.lit(None).cast("date").alias("diagnosed_on"),
                      F.current_timestamp().alias("recorded_at"), F.lit("bulk").alias("source"))
