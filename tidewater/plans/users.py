@@ -180,8 +180,12 @@ def run_approx_distinct_emails_daily(spark: SparkSession, tables_dir: str) -> Da
 
 def first_response_per_email(responses: DataFrame) -> DataFrame:
     """The earliest accepted response (arrival order) for each email."""
-    acc = accepted_users(user_envelopes(responses))
-    return pick_per_key(acc, ["email"], ARRIVAL, ["request_id", *USER_COLUMNS]).select(
+    return earliest_per_email(accepted_users(user_envelopes(responses)))
+
+
+def earliest_per_email(accepted: DataFrame) -> DataFrame:
+    """``request_id`` and the six fields of the earliest accepted row per email."""
+    return pick_per_key(accepted, ["email"], ARRIVAL, ["request_id", *USER_COLUMNS]).select(
         "request_id", *USER_COLUMNS)
 
 
@@ -295,8 +299,11 @@ def load_keep_first(spark: SparkSession, responses: DataFrame, target_path: str,
     quarantine rejected responses, append the earliest accepted response of
     each email the target lacks. A rerun appends nothing."""
     target = ensure_table(spark, target_path, USERS_SCHEMA)
-    rejected_users(responses).write.mode("overwrite").parquet(quarantine_path)
-    additions = checkpointed(new_accounts(responses, target).select(*USER_COLUMNS))
+    env = checkpointed(user_envelopes(responses, keep_body=True))  # bodies parsed once
+    (env.where(F.col("reason").isNotNull()).select("request_id", "ingest_date", "reason", "body")
+     .write.mode("overwrite").parquet(quarantine_path))
+    firsts = earliest_per_email(accepted_users(env))
+    additions = checkpointed(new_keys_only(firsts, target, "email").select(*USER_COLUMNS))
     additions.write.mode("append").parquet(target_path)
     return spark.read.parquet(target_path)
 
