@@ -9,11 +9,11 @@ from __future__ import annotations
 import argparse
 import sys
 
-from tidewater.plans import cities, clinical, models, users
+from tidewater.plans import audit, cities, clinical, models, users
 from tidewater.session import build_session
 from tidewater.streaming import jobs as streaming
 
-MODULES = [clinical, users, cities, models, streaming]
+MODULES = [clinical, users, cities, models, audit, streaming]
 
 
 def _jobs() -> dict:
