@@ -284,7 +284,7 @@ def test_gate_threshold_null_and_nan(spark):
     assert got == {1: "inaccurate", 2: "inaccurate", 3: "inaccurate", 4: "accurate"}
 
 
-def test_reference_score_triples(spark):
+def test_two_runs_of_three_scores(spark):
     df = scores(spark, [(1, "model_a", 0.4682), (1, "model_b", 0.0323), (1, "model_c", 0.2019),
                         (2, "model_a", 0.3558), (2, "model_b", 0.6285), (2, "model_c", 0.6082)])
     got = {r["run_id"]: r["label"] for r in models.label_runs(df).collect()}

@@ -6,7 +6,7 @@ object whose ``results`` key holds an array; an empty array is accepted and
 yields no rows. Result elements keep their text exactly (``007`` stays
 text); ``count`` is an integer and ``parameters`` a text list.
 
-The ``open_aq``-style target table has ``id`` (dense, in (request_id, pos)
+The air-quality target table has ``id`` (dense, in (request_id, pos)
 order), ``city``, ``country``, ``count`` (32-bit) and ``parameters``; city,
 country and count are required.
 """
