@@ -487,14 +487,17 @@ def run_disease_distinct_patients(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def approx_distinct_patients_per_disease(links: DataFrame, diseases: DataFrame,
-                                         rsd: float = 0.01) -> DataFrame:
-    """Per linked disease id, a HyperLogLog++ estimate of distinct patients.
+                                         lg_config_k: int = 16) -> DataFrame:
+    """Per linked disease id, a sketch estimate of distinct patients.
 
-    ``rsd`` is the standard error; at 0.01 a 5% error is five standard
-    errors. Sketches merge map-side, so no patient list is ever gathered.
+    An HLL sketch with 2^16 buckets keeps exact hashed values while a group is
+    small (so small groups are counted exactly) and switches to HyperLogLog
+    for large groups (relative standard error about 0.4%, so 5% is over ten
+    standard errors). Sketches merge map-side; no patient list is gathered.
     """
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("patient_id", lg_config_k))
     per_id = (links.where(F.col("disease_id").isNotNull()).groupBy("disease_id")
-              .agg(F.approx_count_distinct("patient_id", rsd).cast("double").alias("n_patients_approx")))
+              .agg(estimate.cast("double").alias("n_patients_approx")))
     return per_id.join(_diseases(diseases), "disease_id").select(
         "disease_id", "disease_name", "n_patients_approx")
 

@@ -165,11 +165,12 @@ def run_accepted_users_all_days(spark: SparkSession, tables_dir: str) -> DataFra
     return accepted_users_all_days(Tables(spark, tables_dir).user_responses)
 
 
-def approx_distinct_emails_daily(responses: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per ingest day, a HyperLogLog++ estimate of distinct accepted emails."""
+def approx_distinct_emails_daily(responses: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Per ingest day, a sketch estimate of distinct accepted emails (exact
+    while a day is small, about 0.4% relative standard error when large)."""
     acc = accepted_users(user_envelopes(responses))
-    return acc.groupBy("ingest_date").agg(
-        F.approx_count_distinct("email", rsd).cast("double").alias("n_emails_approx"))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("email", lg_config_k))
+    return acc.groupBy("ingest_date").agg(estimate.cast("double").alias("n_emails_approx"))
 
 
 def run_approx_distinct_emails_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
