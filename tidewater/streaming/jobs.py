@@ -54,6 +54,9 @@ def merge_disease_counts(diseases: DataFrame):
 def stream_disease_counts(spark: SparkSession, source: str, diseases: DataFrame, table_root: str,
                           checkpoint: str, glob: str | None = None,
                           max_files_per_trigger: int | None = None) -> VersionedTable:
+    """Add the links in the Parquet files under ``source`` to per-disease
+    totals kept at ``table_root``; ``checkpoint`` records the files already
+    read, so a rerun reads only new files."""
     table = VersionedTable(spark, table_root, DISEASE_COUNT_SCHEMA)
     schema = StructType([StructField("patient_id", LongType()), StructField("disease_id", LongType())])
     stream = file_stream(spark, source, schema, glob, max_files_per_trigger)
@@ -96,6 +99,8 @@ def labels_of(table: VersionedTable) -> DataFrame:
 def stream_run_labels(spark: SparkSession, source: str, table_root: str, checkpoint: str,
                       threshold: float = 0.5, glob: str | None = None,
                       max_files_per_trigger: int | None = None) -> VersionedTable:
+    """Fold the scores in the files under ``source`` into per-run pass flags
+    kept at ``table_root`` (read them with :func:`labels_of`)."""
     table = VersionedTable(spark, table_root, RUN_LABEL_SCHEMA)
     schema = StructType([StructField("run_id", LongType()), StructField("accuracy", DoubleType())])
     stream = file_stream(spark, source, schema, glob, max_files_per_trigger)
@@ -120,6 +125,8 @@ def merge_city_snapshot(current: DataFrame, batch: DataFrame, batch_id: int) ->
 
 def stream_city_snapshot(spark: SparkSession, source: str, table_root: str, checkpoint: str,
                          glob: str | None = None, max_files_per_trigger: int | None = None) -> VersionedTable:
+    """Fold the city responses in the files under ``source`` into the latest
+    observation per (country, city), kept at ``table_root``."""
     table = VersionedTable(spark, table_root, cities.SNAPSHOT_SCHEMA)
     schema = StructType([
         StructField("request_id", LongType()), StructField("ingest_date", DateType()),
@@ -163,7 +170,7 @@ def merge_first_users(quarantine_root: str):
         rejected.write.mode("overwrite").parquet(path_join(quarantine_root, f"batch={batch_id}"))
         acc = accepted_users(env).select(*USER_STATE_SCHEMA.fieldNames())
         both = current.unionByName(acc)
-        return pick_per_key(both, ["email"], ARRIVAL, [c for c in USER_STATE_SCHEMA.fieldNames()])
+        return pick_per_key(both, ["email"], ARRIVAL, USER_STATE_SCHEMA.fieldNames())
     return merge
 
 
