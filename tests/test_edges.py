@@ -386,3 +386,17 @@ def test_city_documents_match_the_snapshot(spark, small_dir, tmp_out):
         ts = dt.datetime.strptime(body["fetched_at"], "%Y-%m-%dT%H:%M:%S.%fZ")
         assert ts == want["fetched_at"]
     assert len(spark.read.text(f"{tmp_out}/bulk").collect()) == 2 * len(rows)
+
+
+def test_reports_on_landed_envelopes_equal_reports_on_raw(spark, small_dir, tmp_out):
+    from tidewater.functions.envelope import land_user_envelopes
+    t = users.Tables(spark, small_dir)
+    land_user_envelopes(t.user_responses, f"{tmp_out}/env")
+    parsed = spark.read.parquet(f"{tmp_out}/env")
+    for job in (users.user_envelope_check, users.first_response_per_email, users.rejected_users,
+                users.accepted_users_all_days, users.user_load_contract):
+        assert sorted(map(tuple, job(parsed).collect()), key=repr) == \
+            sorted(map(tuple, job(t.user_responses).collect()), key=repr), job.__name__
+    for job in (users.email_conflicts, users.users_by_country, users.new_accounts):
+        assert sorted(map(tuple, job(parsed, t.user_accounts).collect()), key=repr) == \
+            sorted(map(tuple, job(t.user_responses, t.user_accounts).collect()), key=repr), job.__name__

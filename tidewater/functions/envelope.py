@@ -108,6 +108,12 @@ def city_elements(envelopes: DataFrame) -> DataFrame:
         "fetched_at", "ingest_date").distinct()
 
 
+def is_classified(df: DataFrame) -> bool:
+    """Whether ``df`` already holds classified user envelopes (see
+    :func:`land_user_envelopes`) rather than raw responses."""
+    return {"reason", "has_results", *USER_COLUMNS} <= set(df.columns)
+
+
 def user_envelopes(responses: DataFrame, keep_body: bool = False,
                    parse: Callable[[Column], Column] = parse_body) -> DataFrame:
     """Classify user responses and flatten their first result; one row per request.
@@ -119,6 +125,12 @@ def user_envelopes(responses: DataFrame, keep_body: bool = False,
     for rejected responses only (NULL for accepted ones), so the dedupe
     shuffle carries bodies just for the few rows a quarantine needs.
     """
+    if is_classified(responses):
+        # Already classified and deduplicated, e.g. read from a landed table.
+        cols = ["request_id", "ingest_date", "fetched_at", "has_results", "reason", *USER_COLUMNS]
+        if keep_body:
+            cols.insert(3, "body")
+        return responses.select(*cols)
     doc = F.col("__doc")
     results = F.try_variant_get(doc, "$.results", "variant")
     results_array = F.try_variant_get(doc, "$.results", "array<variant>")
@@ -153,3 +165,17 @@ def accepted_users(envelopes: DataFrame) -> DataFrame:
     """Accepted user responses: request_id, ingest_date, fetched_at and the six fields."""
     return envelopes.where(F.col("reason").isNull()).select(
         "request_id", "ingest_date", "fetched_at", *USER_COLUMNS)
+
+
+def land_user_envelopes(responses: DataFrame, path: str) -> None:
+    """Classify responses once and land the result under ``path``, one folder
+    per ingest day.
+
+    Every user job accepts the landed table in place of raw responses (the
+    classification is then not repeated), so a day of responses is parsed
+    once however many reports read it. Bodies are kept for rejected
+    responses only.
+    """
+    (user_envelopes(responses, keep_body=True)
+     .repartitionByRange("ingest_date", "request_id")
+     .write.mode("append").partitionBy("ingest_date").parquet(path))
