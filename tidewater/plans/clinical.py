@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tidewater.functions.records import utc_date
+from tidewater.functions.literals import encode_array_literal
+from tidewater.functions.records import flatten_columns, utc_date
 from tidewater.operators.contracts import drop_columns_strict
 from tidewater.operators.joins import broadcast_if_bounded, left_join_nullsafe
 from tidewater.session import checkpointed, new_run_dir, path_join
@@ -288,9 +289,6 @@ def patient_sample_rows(patients: DataFrame, n: int = 20) -> DataFrame:
     literals, and ``row_index`` numbers the rows from 0 in id order (the
     window sees at most ``n`` rows).
     """
-    from tidewater.functions.literals import encode_array_literal
-    from tidewater.functions.records import flatten_columns
-
     flat = flatten_columns(patients.orderBy("id").limit(n))
     cols = []
     for field in flat.schema.fields:
