@@ -34,33 +34,46 @@ QUARANTINE_SCHEMA = StructType([
 
 # ------------------------------------------------------------------ disease counts
 
-def merge_disease_counts(diseases: DataFrame):
-    """Merge function adding a batch's per-disease link counts to the totals.
+def upsert_by_key(key: str):
+    """Merge function replacing the rows of the keys present in the batch
+    (a NULL key is a key like any other). Re-applying a batch changes nothing."""
+    def merge(current: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
+        kept = current.join(batch.select(F.col(key).alias("__k")),
+                            current[key].eqNullSafe(F.col("__k")), "left_anti")
+        return kept.unionByName(batch.select(*current.columns))
+    return merge
+
 
-    Unknown and NULL disease ids fall into one NULL group. The addition is
-    applied once per batch id by :func:`apply_once`.
+def disease_link_totals(links: DataFrame, diseases: DataFrame) -> DataFrame:
+    """Running link totals per disease as a stateful streaming aggregation.
+
+    The stream of links is joined with the static disease table (unknown and
+    NULL ids fall into one NULL group) and counted per disease; the state
+    store in the checkpoint holds one count per disease, a set bounded by the
+    disease table, so no watermark is needed and late links are never lost.
     """
     d = broadcast_if_bounded(diseases.select(F.col("id").alias("__id"), F.col("name").alias("disease_name")))
-
-    def merge(current: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
-        per_id = batch.groupBy("disease_id").agg(F.count(F.lit(1)).alias("n_links"))
-        named = (per_id.join(d, per_id["disease_id"] == d["__id"], "left")
-                 .select(F.col("__id").alias("disease_id"), "disease_name", "n_links"))
-        return (current.unionByName(named).groupBy("disease_id", "disease_name")
-                .agg(F.sum("n_links").cast("bigint").alias("n_links")))
-    return merge
+    joined = links.join(d, links["disease_id"] == d["__id"], "left")
+    return joined.groupBy(F.col("__id").alias("disease_id"), "disease_name").agg(
+        F.count(F.lit(1)).alias("n_links"))
 
 
 def stream_disease_counts(spark: SparkSession, source: str, diseases: DataFrame, table_root: str,
                           checkpoint: str, glob: str | None = None,
                           max_files_per_trigger: int | None = None) -> VersionedTable:
-    """Add the links in the Parquet files under ``source`` to per-disease
-    totals kept at ``table_root``; ``checkpoint`` records the files already
-    read, so a rerun reads only new files."""
+    """Keep per-disease link totals for the Parquet files under ``source``.
+
+    The aggregation runs in update mode: each micro-batch emits the new
+    totals of the diseases it touched, which are upserted into the table at
+    ``table_root``. ``checkpoint`` holds the files read and the aggregation
+    state, so a rerun reads only new files and continues the totals.
+    """
     table = VersionedTable(spark, table_root, DISEASE_COUNT_SCHEMA)
     schema = StructType([StructField("patient_id", LongType()), StructField("disease_id", LongType())])
     stream = file_stream(spark, source, schema, glob, max_files_per_trigger)
-    table.rows_read = run_available(stream, apply_once(table, merge_disease_counts(diseases)), checkpoint)
+    totals = disease_link_totals(stream, diseases)
+    table.rows_read = run_available(totals, apply_once(table, upsert_by_key("disease_id")), checkpoint,
+                                    output_mode="update")
     return table
 
 

@@ -33,13 +33,16 @@ def apply_once(table: VersionedTable, merge: Callable[[DataFrame, DataFrame, int
     return apply
 
 
-def run_available(stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str) -> int:
+def run_available(stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str,
+                  output_mode: str = "append") -> int:
     """Process all input available now, in micro-batches, then stop.
 
-    Returns the number of input rows this run read (0 when the checkpoint
-    shows everything was processed before).
+    ``output_mode`` is "update" for a streaming aggregation. Returns the
+    number of input rows this run read (0 when the checkpoint shows
+    everything was processed before).
     """
     query = (stream.writeStream.foreachBatch(apply)
+             .outputMode(output_mode)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
