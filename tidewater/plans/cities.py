@@ -444,17 +444,5 @@ def approx_count_quantiles_by_country(responses: DataFrame, accuracy: int = 1000
                     F.col("q")[1].cast("bigint").alias("p90")))
 
 
-APPROX_COUNT_QUANTILES_BY_COUNTRY_SQL = CITY_ELEMENTS_CTE + """
-, vals AS (SELECT requested_country AS country, count AS c,
-                  row_number() OVER (PARTITION BY requested_country ORDER BY count) AS rk,
-                  count(*) OVER (PARTITION BY requested_country) AS n
-           FROM el WHERE count IS NOT NULL)
-SELECT country, max(n) AS n_values,
-       max(c) FILTER (WHERE rk = CAST(ceil(0.5 * n) AS BIGINT)) AS p50,
-       max(c) FILTER (WHERE rk = CAST(ceil(0.9 * n) AS BIGINT)) AS p90
-FROM vals GROUP BY country
-"""
-
-
 def run_approx_count_quantiles_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_count_quantiles_by_country(Tables(spark, tables_dir).city_responses)
