@@ -18,3 +18,11 @@ def test_runs_a_job(spark, small_dir):
     with contextlib.redirect_stdout(buf):
         assert main(["cohort_by_sex", small_dir, "--show", "1"]) == 0
     assert "n_female" in buf.getvalue()
+
+
+def test_passwords_are_masked(spark, small_dir):
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        assert main(["first_response_per_email", small_dir, "--show", "3"]) == 0
+    out = buf.getvalue()
+    assert "***" in out and "password" in out

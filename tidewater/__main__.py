@@ -9,6 +9,8 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark.sql import functions as F
+
 from tidewater.plans import audit, cities, clinical, models, users
 from tidewater.session import build_session
 from tidewater.streaming import jobs as streaming
@@ -48,7 +50,11 @@ def main(argv: list[str] | None = None) -> int:
     if fn is None or not args.tables_dir:
         parser.error(f"unknown job or missing tables_dir; jobs: {', '.join(job_names())}")
     spark = build_session(f"tidewater-{args.job}", master=args.master)
-    fn(spark, args.tables_dir).show(args.show, truncate=False)
+    result = fn(spark, args.tables_dir)
+    # Stored passwords are never printed.
+    shown = result.select(*[F.lit("***").alias(c) if c == "password" else F.col(f"`{c}`")
+                            for c in result.columns])
+    shown.show(args.show, truncate=False)
     return 0
 
 
