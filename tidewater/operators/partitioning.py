@@ -13,6 +13,10 @@ def spread_if_narrow(df: DataFrame) -> DataFrame:
     CPU-heavy per-row work such as parsing JSON bodies then runs on one core.
     A large input has many splits already and is returned unchanged, so no
     shuffle is added where the scan is parallel.
+
+    Call it on a frame read from storage (scans, filters, projections): its
+    partition count is then known from planning alone. On a frame with a
+    shuffle, adaptive execution would run that shuffle to answer.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
