@@ -1,0 +1,20 @@
+"""Tables bucketed on a join key, so repeated joins skip the shuffle.
+
+Reports join the link table with patients on the patient id again and
+again. Storing both as catalog tables bucketed (and sorted) on that key with
+the same bucket count lets the planner join bucket to bucket without an
+exchange on either side.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def save_bucketed(df: DataFrame, name: str, key: str, num_buckets: int, path: str,
+                  mode: str = "overwrite") -> DataFrame:
+    """Save ``df`` as catalog table ``name`` at ``path``, bucketed and sorted by
+    ``key``; return the table."""
+    (df.write.mode(mode).format("parquet").option("path", path)
+     .bucketBy(num_buckets, key).sortBy(key).saveAsTable(name))
+    return df.sparkSession.table(name)
