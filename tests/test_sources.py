@@ -209,3 +209,35 @@ def test_continuous_stream_resumes_from_checkpoint(spark, tmp_out):
     q.processAllAvailable()
     q.stop()
     assert sorted(map(tuple, table.read().collect())) == [(0, 2), (1, 2), (2, 2)]
+
+
+def test_bulk_client_sends_index_actions_with_ids(monkeypatch):
+    from tidewater.sinks import search
+
+    sent = {}
+
+    class _Answer:
+        """Stands in for an HTTP response reporting no errors."""
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *exc):
+            return False
+
+        def read(self):
+            return b'{"errors": false, "items": []}'
+
+    def fake_urlopen(req, timeout=None):
+        sent["url"], sent["body"], sent["headers"] = req.full_url, req.data.decode(), dict(req.header_items())
+        return _Answer()
+
+    monkeypatch.setattr(search.urllib.request, "urlopen", fake_urlopen)
+    client = search.HttpBulkClient("http://search.invalid:9200/")
+    client([("patients", "1", '{"id":1}'), ("patients", "2", '{"id":2,"note":null}')])
+    lines = sent["body"].rstrip("\n").split("\n")
+    assert sent["url"] == "http://search.invalid:9200/_bulk"
+    assert [json.loads(x) for x in lines[0::2]] == [{"index": {"_index": "patients", "_id": "1"}},
+                                                    {"index": {"_index": "patients", "_id": "2"}}]
+    assert lines[1::2] == ['{"id":1}', '{"id":2,"note":null}']
+    assert sent["body"].endswith("\n")
