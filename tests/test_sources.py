@@ -3,6 +3,7 @@ literals, wrappers, versioned tables, HTTP fetch with a stand-in client,
 JDBC options. Values below are made up for the tests."""
 
 import datetime as dt
+import io
 import json
 
 import pytest
@@ -241,3 +242,40 @@ def test_bulk_client_sends_index_actions_with_ids(monkeypatch):
                                                     {"index": {"_index": "patients", "_id": "2"}}]
     assert lines[1::2] == ['{"id":1}', '{"id":2,"note":null}']
     assert sent["body"].endswith("\n")
+
+
+def test_http_client_statuses_and_retries(monkeypatch):
+    import urllib.error
+
+    calls = []
+
+    class _Answer:
+        """Stands in for a successful HTTP response."""
+        status = 200
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *exc):
+            return False
+
+        def read(self):
+            return b'{"results": []}'
+
+    def fake_urlopen(url, timeout=None):
+        calls.append(url)
+        if "page=2" in url:
+            raise urllib.error.HTTPError(url, 500, "error", {}, io.BytesIO(b'{"error": "x"}'))
+        if "page=3" in url:
+            raise urllib.error.URLError("unreachable")
+        return _Answer()
+
+    monkeypatch.setattr(http.urllib.request, "urlopen", fake_urlopen)
+    monkeypatch.setattr(http.time, "sleep", lambda s: None)
+    client = http.HttpJsonClient("http://api.invalid", "v2/cities", retries=2)
+    assert client({"country": "PT", "page": "1"}) == (200, '{"results": []}')
+    assert calls[-1] == "http://api.invalid/v2/cities?country=PT&page=1"
+    assert client({"page": "2"}) == (500, '{"error": "x"}')
+    before = len(calls)
+    assert client({"page": "3"}) == (0, None)
+    assert len(calls) - before == 3
