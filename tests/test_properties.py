@@ -47,3 +47,37 @@ def test_csv_round_trip(spark, tmp_path_factory, values):
     write_csv(df, out)
     back = read_csv(spark, out, df.schema)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()), key=lambda r: r[0])
+
+
+def _sequential_days(rows, taken):
+    """Brute force: take days in order; refuse a day whose emails repeat or are taken."""
+    loaded, taken = {}, set(taken)
+    for day in sorted({d for d, _ in rows}):
+        emails = [e for d, e in rows if d == day]
+        if len(set(emails)) == len(emails) and not taken & set(emails):
+            for e in emails:
+                loaded[e] = day
+            taken |= set(emails)
+    return loaded
+
+
+DAY_EMAIL = st.tuples(st.integers(1, 6), st.sampled_from(["a", "b", "c", "d", "e"]))
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(DAY_EMAIL, min_size=1, max_size=14), st.sets(st.sampled_from(["a", "b", "c", "d", "e"]),
+                                                              max_size=2))
+def test_strict_days_equal_sequential_processing(spark, rows, accounts):
+    import datetime as dt
+    from tidewater.plans.users import USER_COLUMNS, resolve_strict_days
+    acc = spark.createDataFrame(
+        [(i, dt.date(2025, 1, d), e) for i, (d, e) in enumerate(rows)],
+        "request_id bigint, ingest_date date, email string")
+    target = spark.createDataFrame([tuple([e] * len(USER_COLUMNS)) for e in sorted(accounts)],
+                                   ", ".join(f"{c} string" for c in USER_COLUMNS))
+    days = {r["ingest_date"].day: r["accepted"] for r in resolve_strict_days(acc, target).collect()}
+    want = _sequential_days(rows, accounts)
+    assert set(days) == {d for d, _ in rows}
+    for d, ok in days.items():
+        emails = [e for dd, e in rows if dd == d]
+        assert ok == all(want.get(e) == d for e in emails)
