@@ -21,7 +21,7 @@ from pyspark.errors import AnalysisException
 from tidewater.functions.envelope import USER_COLUMNS, accepted_users, user_envelopes
 from tidewater.operators.contracts import LoadRejected, violations
 from tidewater.operators.keyed import keys_in_conflict, new_keys_only, pick_per_key
-from tidewater.session import checkpointed, new_run_dir, path_join
+from tidewater.session import checkpointed, is_missing_table, new_run_dir, path_join
 from tidewater.sinks.files import write_csv
 from tidewater.sources.files import read_csv
 from tidewater.sources.tables import Tables
@@ -271,7 +271,7 @@ def ensure_table(spark: SparkSession, path: str, schema: StructType) -> DataFram
     try:
         return spark.read.parquet(path)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+        if not is_missing_table(err):
             raise
     spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
     return spark.read.parquet(path)

@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session time, adaptive execution with
@@ -76,3 +77,9 @@ def checkpointed(df: DataFrame, eager: bool = True) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=eager)
+
+
+def is_missing_table(err: Exception) -> bool:
+    """Whether a read failed because nothing has been written at the path yet."""
+    return isinstance(err, AnalysisException) and err.getCondition() in {
+        "PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}

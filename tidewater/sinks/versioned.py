@@ -15,11 +15,12 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tidewater.session import path_join
+from tidewater.session import is_missing_table, path_join
 
 _COMMIT_SCHEMA = StructType([
     StructField("version", StringType(), False),
@@ -39,8 +40,8 @@ class VersionedTable:
     def _latest_commit(self):
         try:
             log = self.spark.read.schema(_COMMIT_SCHEMA).json(self._commits)
-        except Exception as err:  # no commit yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+        except AnalysisException as err:
+            if is_missing_table(err):  # no commit yet
                 return None
             raise
         return log.orderBy(F.col("batch_id").desc(), F.col("committed_at").desc()).first()
