@@ -433,9 +433,15 @@ def run_city_country_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame
     return city_country_mismatch(t.city_responses, t.country_info)
 
 
-def approx_count_quantiles_by_country(responses: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_count_quantiles_by_country(responses: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Per requested country: exact number of non-null counts, and their
-    approximate median and 90th percentile (rank error at most 1/accuracy)."""
+    approximate median and 90th percentile.
+
+    The rank error is at most n/accuracy (0.1% of the group at the default,
+    ten times inside a 1% tolerance); the summary kept per group and task
+    grows with accuracy, not with the data, so it stays small for every
+    country at once.
+    """
     vals = city_records(responses).where(F.col("count").isNotNull())
     q = F.percentile_approx("count", [0.5, 0.9], accuracy)
     return (vals.groupBy(F.col("requested_country").alias("country"))
