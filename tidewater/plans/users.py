@@ -128,11 +128,20 @@ SELECT request_id, ingest_date, reason, body FROM v WHERE reason IS NOT NULL
 """
 
 
+def write_quarantine(rejected: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write rejected responses in one folder per ingest day."""
+    rejected.write.mode(mode).partitionBy("ingest_date").parquet(path)
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).select("request_id", "ingest_date", "reason", "body")
+
+
 def run_user_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the quarantine table of rejected responses and return it."""
     out = new_run_dir(spark, "user_quarantine")
-    rejected_users(Tables(spark, tables_dir).user_responses).write.parquet(out)
-    return spark.read.parquet(out)
+    write_quarantine(rejected_users(Tables(spark, tables_dir).user_responses), out)
+    return read_quarantine(spark, out)
 
 
 def rejected_responses_daily(responses: DataFrame) -> DataFrame:
@@ -301,8 +310,8 @@ def load_keep_first(spark: SparkSession, responses: DataFrame, target_path: str,
     each email the target lacks. A rerun appends nothing."""
     target = ensure_table(spark, target_path, USERS_SCHEMA)
     env = checkpointed(user_envelopes(responses, keep_body=True))  # bodies parsed once
-    (env.where(F.col("reason").isNotNull()).select("request_id", "ingest_date", "reason", "body")
-     .write.mode("overwrite").parquet(quarantine_path))
+    write_quarantine(env.where(F.col("reason").isNotNull())
+                     .select("request_id", "ingest_date", "reason", "body"), quarantine_path)
     firsts = earliest_per_email(accepted_users(env))
     additions = checkpointed(new_keys_only(firsts, target, "email").select(*USER_COLUMNS))
     additions.write.mode("append").parquet(target_path)
