@@ -11,7 +11,6 @@ call because parsing reads the landed copy.
 from __future__ import annotations
 
 import datetime as dt
-import json
 import time
 import urllib.error
 import urllib.parse
@@ -104,11 +103,6 @@ def land_responses(responses: DataFrame, landing: str) -> None:
     responses.write.mode("append").partitionBy("ingest_date").parquet(landing)
 
 
-def parse_json_filter(body: str) -> object:
-    """The default response filter: the body parsed as JSON."""
-    return json.loads(body)
-
-
 def fetch_users(spark: SparkSession, client_factory: Callable[[], Client], n: int, landing: str,
                 first_request_id: int = 1, ingest_date: dt.date | None = None,
                 partitions: int | None = None) -> DataFrame:
