@@ -279,3 +279,14 @@ def test_http_client_statuses_and_retries(monkeypatch):
     before = len(calls)
     assert client({"page": "3"}) == (0, None)
     assert len(calls) - before == 3
+
+
+def test_caller_query_over_tables_feeds_documents(spark, small_dir):
+    from tidewater.sinks.search import table_documents
+    from tidewater.sources.tables import Tables
+    t = Tables(spark, small_dir)
+    rows = t.sql("SELECT id, sex, country_code FROM patient WHERE sex = 'F'", ["patient"])
+    docs = table_documents(rows, "female_patients", ["sex", "country_code"], "id").collect()
+    assert docs and all(json.loads(d["doc"])["sex"] == "F" for d in docs)
+    want = t.patient.where("sex = 'F'").count()
+    assert len(docs) == want and len({d["doc_id"] for d in docs}) == want

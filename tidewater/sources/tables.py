@@ -24,6 +24,17 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def sql(self, query: str, tables: list[str]) -> DataFrame:
+        """Rows of a caller's SQL query over the named tables.
+
+        Each table is registered as a temporary view under its own name, so
+        the query is planned by Catalyst like any DataFrame job (filters and
+        column pruning reach the scans).
+        """
+        for name in tables:
+            self.read(name).createOrReplaceTempView(name)
+        return self.spark.sql(query)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
