@@ -190,8 +190,19 @@ def test_daily_strict_equals_sequential_days(spark, small_dir, odd_dir, folder):
     acc = [tuple(r) for r in users.accepted_users_all_days(t.user_responses).collect()]
     accounts = [tuple(r) for r in t.user_accounts.select(*users.USER_COLUMNS).collect()]
     final, report = users.load_strict_daily(t.user_responses, t.user_accounts)
-    assert sorted(map(tuple, final.collect()), key=repr) == _brute_force_daily(acc, accounts)
-    assert report.count() >= 0
+    want = _brute_force_daily(acc, accounts)
+    assert sorted(map(tuple, final.collect()), key=repr) == want
+    loaded_on = {r[5]: r[6] for r in want if r[6] is not None}
+    loaded_days = set(loaded_on.values())
+    refused = {r["ingest_date"]: r["conflicting_emails"] for r in report.collect()}
+    assert set(refused) == {r[1] for r in acc} - loaded_days
+    in_target = {r[5] for r in accounts}
+    for day, emails in refused.items():
+        assert emails
+        for e in emails:
+            same_day = [r for r in acc if r[1] == day and r[7] == e]
+            earlier = e in loaded_on and loaded_on[e] < day
+            assert len({r[0] for r in same_day}) > 1 or e in in_target or earlier
 
 
 def test_daily_strict_chain_of_days(spark):
