@@ -411,3 +411,22 @@ def test_reports_on_landed_envelopes_equal_reports_on_raw(spark, small_dir, tmp_
     for job in (users.email_conflicts, users.users_by_country, users.new_accounts):
         assert sorted(map(tuple, job(parsed, t.user_accounts).collect()), key=repr) == \
             sorted(map(tuple, job(t.user_responses, t.user_accounts).collect()), key=repr), job.__name__
+
+
+def test_exported_datasets_read_back_as_their_reports(spark, odd_dir, tmp_out):
+    from tidewater.sources.files import read_csv
+    t = clinical.Tables(spark, odd_dir)
+    reports = {
+        "disease_counts": (clinical.disease_counts(t.patient_disease, t.disease), clinical.DISEASE_COUNT_HEADERS),
+        "cohort_by_sex": (clinical.cohort_by_sex(t.patient_disease, t.disease, t.patient),
+                          clinical.COHORT_HEADERS),
+        "country_extract": (clinical.country_extract(t.country_info), None),
+    }
+    locations = {name: f"{tmp_out}/{name}" for name in reports}
+    manifest = dict(clinical.export_reports(reports, locations))
+    for name, (df, headers) in reports.items():
+        back = read_csv(spark, locations[name], df.schema)
+        assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+        assert manifest[name] == df.count()
+        first_line = spark.read.text(locations[name]).first()[0]
+        assert first_line.split(",") == [(headers or {}).get(c, c) for c in df.columns]
