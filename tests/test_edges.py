@@ -4,6 +4,7 @@ All rows below are made up for the tests.
 """
 
 import datetime as dt
+import glob
 import json
 import math
 
@@ -358,8 +359,18 @@ def test_index_documents_have_stable_ids_and_listed_columns(spark, small_dir, tm
     assert len(actions) == docs.count()
     assert {a["index"]["_id"] for a in actions} == {str(b["id"]) for b in bodies}
     assert all(set(b) == set(clinical.PATIENT_INDEX_COLUMNS) for b in bodies)
-    sent = []
-    index_documents(docs, client=lambda batch: sent.append(len(batch)), batch_size=50)
+    sent = spark.sparkContext.accumulator(0)
+
+    def client(batch):
+        assert 0 < len(batch) <= 50
+        sent.add(len(batch))
+
+    index_documents(docs, client=client, batch_size=50)
+    assert sent.value == docs.count()
+    index_documents(docs, bulk_path=f"{tmp_out}/small", batch_size=100)
+    files = glob.glob(f"{tmp_out}/small/part-*")
+    assert len(files) >= docs.count() // 100
+    assert all(sum(1 for _ in open(f)) <= 200 for f in files)
 
 
 def test_union_of_daily_batches_equals_all_days(spark, small_dir):

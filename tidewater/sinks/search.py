@@ -54,8 +54,9 @@ def index_documents(docs: DataFrame, client: Callable[[Batch], None] | None = No
     """Index ``docs`` (columns index, doc_id, doc) and return them.
 
     With ``client``, each partition calls ``client(batch)`` with at most
-    ``batch_size`` documents at a time. Otherwise the bulk file is written
-    to ``bulk_path`` (replacing a previous one).
+    ``batch_size`` documents at a time. Otherwise bulk files are written to
+    ``bulk_path`` (replacing previous ones), each holding at most
+    ``batch_size`` documents so every file is one loadable bulk request.
     """
     if client is not None:
         def send(rows: Iterable) -> None:
@@ -71,7 +72,7 @@ def index_documents(docs: DataFrame, client: Callable[[Batch], None] | None = No
         docs.select("index", "doc_id", "doc").foreachPartition(send)
     elif bulk_path is not None:
         (docs.select(bulk_lines(F.col("index"), F.col("doc_id"), F.col("doc")).alias("value"))
-         .write.mode("overwrite").text(bulk_path))
+         .write.mode("overwrite").option("maxRecordsPerFile", str(batch_size)).text(bulk_path))
     else:
         raise ValueError("give a client or a bulk_path")
     return docs
