@@ -9,6 +9,10 @@ whose first element carries all six fields; arrival order is
 Loads offered: keep-first keyed append, strict append (all or nothing),
 strict per-day catch-up, and upsert by latest response. Every load checks the
 whole batch before it writes.
+
+Every function taking ``responses`` also accepts the classified envelopes
+landed by :func:`tidewater.functions.envelope.land_user_envelopes`, so a day
+of responses can be parsed once and reported on many times.
 """
 
 from __future__ import annotations
