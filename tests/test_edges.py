@@ -441,3 +441,17 @@ def test_exported_datasets_read_back_as_their_reports(spark, odd_dir, tmp_out):
         assert manifest[name] == df.count()
         first_line = spark.read.text(locations[name]).first()[0]
         assert first_line.split(",") == [(headers or {}).get(c, c) for c in df.columns]
+
+
+def test_dense_ids_stay_gap_free_when_ranges_are_merged(spark, small_dir):
+    from tidewater.operators.dense_ids import with_dense_id
+    t = cities.Tables(spark, small_dir)
+    rows = cities.city_records(t.city_responses).select("request_id", "pos")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        numbered = with_dense_id(rows, ["request_id", "pos"]).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    ordered = sorted(numbered, key=lambda r: (r["request_id"], r["pos"]))
+    assert [r["id"] for r in ordered] == list(range(1, len(ordered) + 1))
