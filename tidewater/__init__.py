@@ -12,6 +12,9 @@ Layout:
     operators  table operators: dense ids, keyed loads, column rules, joins
     plans      the batch jobs, one function per job
     streaming  the Structured Streaming jobs
+
+``python -m tidewater`` lists the jobs; ``python -m tidewater <job> <folder>``
+runs one over the Parquet tables of a folder and prints its first rows.
 """
 
 __version__ = "0.1.0"
