@@ -33,7 +33,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that an earlier one holds; ``n_chars`` follows the text."""
     kept = apply_bitmaps(docs, keep_bitmaps(docs))
-    return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    new = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
+    return kept.select(*(new.get(name, F.col("rest")[name]).alias(name) for name in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

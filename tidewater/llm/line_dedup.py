@@ -77,11 +77,14 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_KEY_CHARS) -> DataFrame:
 
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """``docs`` with ``text`` cut to its kept lines, plus ``n_lines`` and ``n_dropped``.
+    """Per row ``n_lines``, ``n_dropped``, the kept ``text``, and ``rest``.
 
-    A document that loses every line stays with an empty text.
+    A document that loses every line stays with an empty text. ``rest`` is a
+    struct of the input's further columns, whatever their names.
     """
-    joined = texts_of(docs).join(bitmaps, "doc_id", "left")
+    further = [name for name in docs.columns if name not in ("doc_id", "text")]
+    rest = F.struct(*(F.col(f"`{name}`") for name in further)).alias("rest")
+    joined = texts_of(docs, rest).join(bitmaps, "doc_id", "left")
     lines = F.split("text", "\n", -1)
 
     def stays(line: Column, i: Column) -> Column:
@@ -93,7 +96,7 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
         "doc_id", F.size(lines).cast("long").alias("n_lines"),
         F.coalesce(dropped, F.lit(0)).cast("long").alias("n_dropped"),
         F.when(F.col("keep").isNull(), F.col("text"))
-        .otherwise(F.array_join(F.filter(lines, stays), "\n")).alias("text"))
+        .otherwise(F.array_join(F.filter(lines, stays), "\n")).alias("text"), "rest")
 
 
 def run_line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.session import new_run_dir
 
 
-def texts_of(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` alone, a NULL text read as empty.
+def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
+    """``doc_id`` and ``text`` (and ``more``) alone, a NULL text read as empty.
 
     Every operator starts here, so further columns of the input, whatever
     their names, never meet the operator's own.
     """
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                       F.coalesce(F.col("text"), F.lit("")).alias("text"))
+                       F.coalesce(F.col("text"), F.lit("")).alias("text"), *more)
 
 
 def saved(df: DataFrame, job: str) -> DataFrame:
