@@ -28,7 +28,7 @@ CAPACITY = 4096
 TAIL_PIECE = 1024
 END_ID = 2
 BLOCK_PIECES = 1000
-_SLICE_CHARS = 1 << 21
+_SLICE_CHARS = 1 << 20
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 PACKED = PIECES + ", sequence_id long, offset long"

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -70,7 +70,7 @@ class Words:
 def text_buffers(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Slices of a text column: (first row, end row, bytes, offsets from 0).
 
-    A slice holds about two megabytes, or one longer text, which bounds the
+    A slice holds about half a megabyte, or one longer text, which bounds the
     memory of the array operations on it.
     """
     texts = texts.cast(pa.large_string())
