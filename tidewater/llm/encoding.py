@@ -8,7 +8,7 @@ from itertools import chain, repeat
 import numpy as np
 from tokenizers import Tokenizer
 
-MAX_WORDS = 1_000_000
+MAX_WORDS = 2_000_000
 MARK = "\x01"
 
 
