@@ -155,10 +155,11 @@ def test_strict_load_refuses_and_leaves_target(spark, tmp_out):
     resp = responses(spark, [json.dumps(USER_BODY), json.dumps(USER_BODY)])
     target = f"{tmp_out}/users"
     with pytest.raises(LoadRejected) as err:
-        users.load_strict(spark, resp, target)
-    assert err.value.examples == ["ana@example.test"]
+        users.load_strict(spark, resp, target, f"{tmp_out}/conflicts")
+    assert err.value.count == 1
+    assert [r.email for r in spark.read.parquet(err.value.path).collect()] == ["ana@example.test"]
     assert spark.read.parquet(target).count() == 0
-    ok = users.load_strict(spark, responses(spark, [json.dumps(USER_BODY)]), target)
+    ok = users.load_strict(spark, responses(spark, [json.dumps(USER_BODY)]), target, f"{tmp_out}/conflicts")
     assert ok.count() == 1
 
 

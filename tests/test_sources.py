@@ -126,10 +126,6 @@ def test_fetch_lands_one_response_per_request(spark, tmp_out):
     back = spark.read.parquet(f"{tmp_out}/landing")
     assert sorted(r.request_id for r in back.collect()) == [10, 11, 12, 13, 14]
     assert {r.status for r in back.collect()} == {200}
-    pages = http.paged_requests(spark, "PT", 3)
-    landed = http.fetch_responses(pages, FakeApi).collect()
-    assert sorted(r.params["page"] for r in landed) == ["1", "2", "3"]
-    assert all(json.loads(r.body)["info"]["country"] == "PT" for r in landed)
 
 
 def test_jdbc_options_split_ranges():
@@ -182,12 +178,13 @@ def test_fetch_and_land_jobs_parse_like_landed_tables(spark, tmp_out):
         def __call__(self, params):
             page = int(params["page"])
             return 200, json.dumps({"results": [{"city": f"c{page}-{i}", "country": params["country"],
-                                                 "count": i, "parameters": ["pm25"]} for i in range(2)]})
+                                                 "count": i, "parameters": ["pm25"]} for i in range(2 * (page < 4))]})
 
     landed = http.fetch_users(spark, FakeUserApi, 4, f"{tmp_out}/users", partitions=2)
+    landed = http.fetch_users(spark, FakeUserApi, 5, f"{tmp_out}/users", partitions=2)
     env = user_envelopes(landed).collect()
-    assert len(env) == 4 and all(r.reason is None and r.username == "007" for r in env)
-    cities = http.fetch_cities(spark, FakeCityApi, "PT", 3, f"{tmp_out}/cities")
+    assert len(env) == 9 and all(r.reason is None and r.username == "007" for r in env)
+    cities = http.fetch_cities(spark, FakeCityApi, "PT", f"{tmp_out}/cities")
     rows = city_elements(city_envelopes(cities)).collect()
     assert sorted(r.city for r in rows) == ["c1-0", "c1-1", "c2-0", "c2-1", "c3-0", "c3-1"]
 

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators.contracts import first_violation
-from tidewater.operators.partitioning import spread_if_narrow
 
 # A valid JSON text is an object when its first non-blank character is "{".
 _OBJECT_START = r"^[ \t\r\n]*\{"
@@ -36,14 +35,42 @@ ENVELOPE_REASONS = ["null_body", "invalid_json", "no_results", "null_results"]
 USER_REASONS = ENVELOPE_REASONS + ["empty_results", "missing_field"]
 
 
+# The parser stops after the first value of a text. So a body is parsed as the
+# first element of an array whose second and last one is this marker.
+_MARKER = "end of body"
+
+
 def parse_body(body: Column) -> Column:
-    return F.try_parse_json(body)
+    """The body and the marker as one VARIANT array; NULL if that is no JSON."""
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_MARKER}"]')))
+
+
+def _whole(doc: Column) -> Column:
+    """Whether the parsed array holds one body and nothing beside it."""
+    last = F.try_variant_get(doc, "$[1]", "string")
+    return F.coalesce(last == _MARKER, F.lit(False)) & F.try_variant_get(doc, "$[2]", "variant").isNull()
+
+
+def _accept_repeated_keys(responses: DataFrame) -> DataFrame:
+    """JSON allows an object to repeat a key; Spark's VARIANT does so on request."""
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return responses
+
+
+def exact_integer(value: Column, path: str) -> Column:
+    """An integer field of a VARIANT as DECIMAL(38,0); NULL for any other value.
+
+    Fractions and booleans are no integers, and integers beyond 64 bits keep
+    their value.
+    """
+    text = F.try_variant_get(value, path, "string")
+    return F.when(text.rlike(r"^[+-]?[0-9]{1,38}$"), text.cast("decimal(38,0)"))
 
 
 def _envelope_rules(body: Column, doc: Column, results: Column, results_array: Column):
     return [
         ("null_body", body.isNull()),
-        ("invalid_json", doc.isNull() | ~body.rlike(_OBJECT_START)),
+        ("invalid_json", ~_whole(doc) | ~body.rlike(_OBJECT_START)),
         ("no_results", results.isNull()),
         ("null_results", F.is_variant_null(results) | results_array.isNull()),
     ]
@@ -57,8 +84,8 @@ def city_envelopes(responses: DataFrame, keep_results: bool = True,
     (NULL when accepted), n_results, and ``results`` (the array of element
     variants of accepted responses) when ``keep_results``. Accepted means the
     body is a JSON object whose ``results`` key holds an array; an empty array
-    is accepted. ``parse`` maps the body text to a VARIANT (a hook for
-    responses that need unwrapping first).
+    is accepted. ``parse`` replaces :func:`parse_body` for responses
+    that need unwrapping first.
 
     Without ``keep_results`` repeated landings are removed here. With it,
     that is left to :func:`city_elements`, which removes repeats after
@@ -66,9 +93,9 @@ def city_envelopes(responses: DataFrame, keep_results: bool = True,
     pages.
     """
     doc = F.col("__doc")
-    results = F.try_variant_get(doc, "$.results", "variant")
-    results_array = F.try_variant_get(doc, "$.results", "array<variant>")
-    parsed = spread_if_narrow(responses).select(
+    results = F.try_variant_get(doc, "$[0].results", "variant")
+    results_array = F.try_variant_get(doc, "$[0].results", "array<variant>")
+    parsed = _accept_repeated_keys(responses).select(
         "request_id", "ingest_date", "fetched_at",
         F.col("params").getItem("country").alias("requested_country"),
         "body", parse(F.col("body")).alias("__doc"))
@@ -87,7 +114,7 @@ def city_elements(envelopes: DataFrame) -> DataFrame:
     """One row per result element of accepted city responses, in array order.
 
     Columns: request_id, pos (0-based), requested_country, city, country,
-    count (BIGINT), parameters (ARRAY<STRING>, NULL when absent or null),
+    count (BIGINT, NULL beyond its range), exact_count, parameters (ARRAY<STRING>, NULL when absent or null),
     fetched_at, ingest_date. Text is kept exactly as sent. Repeated landings
     of a request are identical, so they are removed by a hash ``distinct``
     after projection.
@@ -103,7 +130,8 @@ def city_elements(envelopes: DataFrame) -> DataFrame:
         "request_id", F.col("pos").cast("int").alias("pos"), "requested_country",
         F.try_variant_get(el, "$.city", "string").alias("city"),
         F.try_variant_get(el, "$.country", "string").alias("country"),
-        F.try_variant_get(el, "$.count", "bigint").alias("count"),
+        exact_integer(el, "$.count").try_cast("bigint").alias("count"),
+        exact_integer(el, "$.count").alias("exact_count"),
         F.try_variant_get(el, "$.parameters", "array<string>").alias("parameters"),
         "fetched_at", "ingest_date").distinct()
 
@@ -126,17 +154,17 @@ def user_envelopes(responses: DataFrame, keep_body: bool = False,
     shuffle carries bodies just for the few rows a quarantine needs.
     """
     if is_classified(responses):
-        # Already classified and deduplicated, e.g. read from a landed table.
+        # Already classified; a landed table may hold a request twice.
         cols = ["request_id", "ingest_date", "fetched_at", "has_results", "reason", *USER_COLUMNS]
         if keep_body:
             cols.insert(3, "body")
-        return responses.select(*cols)
+        return responses.select(*cols).dropDuplicates(["request_id"])
     doc = F.col("__doc")
-    results = F.try_variant_get(doc, "$.results", "variant")
-    results_array = F.try_variant_get(doc, "$.results", "array<variant>")
+    results = F.try_variant_get(doc, "$[0].results", "variant")
+    results_array = F.try_variant_get(doc, "$[0].results", "array<variant>")
     base = ["request_id", "ingest_date", "fetched_at"]
-    parsed = spread_if_narrow(responses).select(*base, "body", parse(F.col("body")).alias("__doc"))
-    fields = [F.try_variant_get(doc, f"$.results[0].{path}", "string").alias(name)
+    parsed = _accept_repeated_keys(responses).select(*base, "body", parse(F.col("body")).alias("__doc"))
+    fields = [F.try_variant_get(doc, f"$[0].results[0].{path}", "string").alias(name)
               for name, path in USER_FIELDS]
     staged = parsed.select(
         *base, "body",

@@ -62,6 +62,7 @@ _PY_TOKEN = (r"'[^'\\]*+(?:\\.[^'\\]*+)*+'"
              r"|-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
              r"|[{}\[\]:,()]")
 _PLACEHOLDER = "\u0000"
+_WIDE_ESCAPE = r"\\U([0-9a-fA-F]{8})"
 
 
 def _python_string_to_json(tok: Column) -> Column:
@@ -72,6 +73,10 @@ def _python_string_to_json(tok: Column) -> Column:
     s = F.regexp_replace(s, '"', r'\\"')                        # bare " must be escaped
     s = F.regexp_replace(s, r'\\\\"', r'\\"')                   # ...unless it already was
     s = F.regexp_replace(s, r"\\x([0-9a-fA-F]{2})", r"\\u00$1")  # \xNN is \u00NN in JSON
+    # \UNNNNNNNN has no JSON form; the character itself takes its place.
+    wide = F.transform(F.regexp_extract_all(s, F.lit(_WIDE_ESCAPE), 1), lambda h: F.decode(F.unhex(h), "UTF-32"))
+    s = F.when(s.rlike(_WIDE_ESCAPE), F.array_join(F.zip_with(
+        F.split(s, _WIDE_ESCAPE, -1), wide, lambda gap, c: F.concat(gap, F.coalesce(c, F.lit("")))), "")).otherwise(s)
     s = F.regexp_replace(s, _PLACEHOLDER, r"\\\\")
     return F.concat(F.lit('"'), s, F.lit('"'))
 

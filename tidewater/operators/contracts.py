@@ -14,11 +14,22 @@ class SchemaContractError(ValueError):
 
 
 class LoadRejected(RuntimeError):
-    """A strict load found rows or keys that break the target's rules."""
+    """A strict load found rows or keys that break the target's rules.
 
-    def __init__(self, message: str, examples: list | None = None):
-        super().__init__(message)
-        self.examples = examples or []
+    All ``count`` of them lie in the Parquet dataset at ``path``.
+    """
+
+    def __init__(self, what: str, count: int, path: str):
+        super().__init__(f"{count} {what}, listed in {path}")
+        self.count = count
+        self.path = path
+
+
+def refuse_if_any(rows: DataFrame, what: str, path: str) -> None:
+    """Write ``rows`` to ``path`` and raise :class:`LoadRejected` if there are any."""
+    if not rows.isEmpty():
+        rows.write.mode("overwrite").parquet(path)
+        raise LoadRejected(what, rows.sparkSession.read.schema(rows.schema).parquet(path).count(), path)
 
 
 def drop_columns_strict(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -41,13 +52,3 @@ def first_violation(rules: list[tuple[str, Column]]) -> Column:
     for name, cond in rules:
         expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
     return expr
-
-
-def not_null_rules(columns: list[tuple[str, str]]) -> list[tuple[str, Column]]:
-    """``(violation name, column)`` pairs to NOT NULL rules."""
-    return [(name, F.col(col).isNull()) for name, col in columns]
-
-
-def int32_range_rule(name: str, col: str) -> tuple[str, Column]:
-    c = F.col(col)
-    return (name, c.isNotNull() & ((c < INT32_MIN) | (c > INT32_MAX)))

@@ -18,13 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
-from tidewater.functions.envelope import city_elements, city_envelopes
+from tidewater.functions.envelope import city_elements, city_envelopes, exact_integer
 from tidewater.functions.literals import decode_array_literal, encode_array_literal
 from tidewater.functions.records import iso_utc, row_json
-from tidewater.operators.contracts import (INT32_MAX, INT32_MIN, LoadRejected, first_violation,
+from tidewater.operators.contracts import (INT32_MAX, INT32_MIN, LoadRejected, first_violation, refuse_if_any,
                                            violations)
 from tidewater.operators.dense_ids import with_dense_id
-from tidewater.operators.joins import broadcast_if_bounded
 from tidewater.operators.keyed import pick_per_key
 from tidewater.session import checkpointed, new_run_dir, path_join
 from tidewater.sinks.files import write_csv
@@ -60,7 +59,7 @@ STAGING_SCHEMA = StructType([
 
 def load_rules():
     """Column rules of the air-quality table, in reporting order."""
-    count = F.col("count")
+    count = F.col("exact_count")
     return [
         ("city_null", F.col("city").isNull()),
         ("country_null", F.col("country").isNull()),
@@ -167,7 +166,7 @@ def city_quarantine(responses: DataFrame) -> DataFrame:
         "request_id", F.col("pos").cast("int").alias("pos"), "__env",
         F.try_variant_get(el, "$.city", "string").alias("city"),
         F.try_variant_get(el, "$.country", "string").alias("country"),
-        F.try_variant_get(el, "$.count", "bigint").alias("count"))
+        exact_integer(el, "$.count").alias("exact_count"))
     reason = F.coalesce(F.col("__env"), F.when(F.col("pos").isNotNull(), first_violation(load_rules())))
     return (fields.select("request_id", "pos", reason.alias("reason"))
             .where(F.col("reason").isNotNull()).distinct())
@@ -205,19 +204,18 @@ def refresh_air_quality(spark: SparkSession, responses: DataFrame, table: Versio
 
     The candidates are landed (checkpointed) and validated before anything
     is replaced. Rows breaking a column rule go to ``quarantine_path`` with
-    their reason; with ``strict`` any such row raises :class:`LoadRejected`
+    their reason; with ``strict`` any such row also raises :class:`LoadRejected`
     and the previous version stays in force. Loaded rows get ids 1, 2, ...
     in (request_id, pos) order, so a rerun reproduces rows and ids.
     """
     candidates = checkpointed(air_quality_candidates(responses, country).withColumn(
         "reason", first_violation(load_rules())))
     bad = candidates.where(F.col("reason").isNotNull())
+    bad = bad.select("request_id", "pos", "reason")
     if strict:
-        examples = bad.select("request_id", "pos", "reason").limit(20).collect()
-        if examples:
-            raise LoadRejected(f"{len(examples)}+ rows break the column rules", examples)
+        refuse_if_any(bad, "rows that break the column rules", quarantine_path)
     else:
-        bad.select("request_id", "pos", "reason").write.mode("overwrite").parquet(quarantine_path)
+        bad.write.mode("overwrite").parquet(quarantine_path)
     good = candidates.where(F.col("reason").isNull()).select(
         "request_id", "pos", "city", "country", F.col("count").cast("int").alias("count"), "parameters")
     numbered = with_dense_id(good, ["request_id", "pos"]).select(*AIR_QUALITY_SCHEMA.fieldNames())
@@ -324,6 +322,42 @@ def run_city_staging_roundtrip(spark: SparkSession, tables_dir: str) -> DataFram
     return read_city_staging(spark, out)
 
 
+def load_staged_cities(spark: SparkSession, staging: str, table: VersionedTable, rejects_path: str) -> DataFrame:
+    """Replace the air-quality table with the rows of a headerless staging file.
+
+    Lines are read by position; one that lacks or adds a field fails the read.
+    Rows that break a column rule raise :class:`LoadRejected`. In both cases
+    the table keeps its version. A file written in parallel has no line
+    order, so ids follow (country, city, count, parameters); rows equal in all
+    four are interchangeable.
+    """
+    staged = read_city_staging(spark, staging).withColumn("exact_count", F.col("count"))
+    checked = checkpointed(staged.withColumn("reason", first_violation(load_rules())))
+    bad = checked.where(F.col("reason").isNotNull()).drop("exact_count")
+    refuse_if_any(bad, "staged rows that break the column rules", rejects_path)
+    rows = checked.select("city", "country", F.col("count").cast("int").alias("count"), "parameters")
+    last = table.last_batch_id()
+    table.commit(with_dense_id(rows, ["country", "city", "count", "parameters"]), 0 if last is None else last + 1)
+    return table.read()
+
+
+AIR_QUALITY_STAGING_LOAD_SQL = CITY_ELEMENTS_CTE + """
+SELECT row_number() OVER (ORDER BY country, city, count, parameters NULLS FIRST) AS id, city, country,
+       CAST(count AS INTEGER) AS count, parameters
+FROM el WHERE city IS NOT NULL AND country IS NOT NULL AND count BETWEEN -2147483648 AND 2147483647
+"""
+
+
+def run_air_quality_staging_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage all loadable city rows, then load the file into a fresh table."""
+    root = new_run_dir(spark, "air_quality_staging_load")
+    staging = path_join(root, "staging")
+    rows = staged_city_rows(Tables(spark, tables_dir).city_responses)
+    write_city_staging(rows.where(F.col("count").between(INT32_MIN, INT32_MAX)), staging)
+    table = VersionedTable(spark, path_join(root, "air_quality"), AIR_QUALITY_SCHEMA)
+    return load_staged_cities(spark, staging, table, path_join(root, "rejects"))
+
+
 # ------------------------------------------------------------------ snapshots
 
 def city_observations(responses: DataFrame) -> DataFrame:
@@ -409,7 +443,7 @@ def run_city_parameter_coverage(spark: SparkSession, tables_dir: str) -> DataFra
 def city_country_mismatch(responses: DataFrame, countries: DataFrame) -> DataFrame:
     """Elements whose country is NULL, differs from the requested one, or is
     not a known ISO code."""
-    iso = broadcast_if_bounded(countries.select(F.col("iso").alias("__iso")).distinct())
+    iso = countries.select(F.col("iso").alias("__iso")).distinct()
     rows = city_records(responses)
     tagged = rows.join(iso, rows["country"] == iso["__iso"], "left").withColumn(
         "known", F.col("__iso").isNotNull())

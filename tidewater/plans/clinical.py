@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tidewater.functions.literals import encode_array_literal
 from tidewater.functions.records import flatten_columns, utc_date
 from tidewater.operators.contracts import drop_columns_strict
-from tidewater.operators.joins import broadcast_if_bounded, left_join_nullsafe
+from tidewater.operators.joins import left_join_nullsafe
 from tidewater.session import checkpointed, new_run_dir, path_join
 from tidewater.sinks.files import write_csv, write_json_lines
 from tidewater.sinks.search import index_documents, table_documents
@@ -40,7 +40,7 @@ DISEASE_COUNTS_SCHEMA = StructType([StructField("disease_name", StringType()),
 
 
 def _diseases(diseases: DataFrame) -> DataFrame:
-    return broadcast_if_bounded(diseases.select(F.col("id").alias("disease_id"),
+    return (diseases.select(F.col("id").alias("disease_id"),
                                                 F.col("name").alias("disease_name")))
 
 
@@ -125,7 +125,7 @@ def cohort_by_sex(links: DataFrame, diseases: DataFrame, patients: DataFrame,
     per patient before the patient join; only sex exactly 'F' or 'M' counts.
     Counts are 0, never NULL.
     """
-    ids = broadcast_if_bounded(diseases.where(F.col("name") == F.lit(name))
+    ids = (diseases.where(F.col("name") == F.lit(name))
                                .select(F.col("id").alias("disease_id")))
     per_patient = (links.join(ids, "disease_id", "left_semi")
                    .where(F.col("patient_id").isNotNull())
@@ -168,7 +168,7 @@ def _links_with_sex(links: DataFrame, patients: DataFrame) -> DataFrame:
 def cohort_by_sex_all_diseases(links: DataFrame, diseases: DataFrame, patients: DataFrame) -> DataFrame:
     """Per disease name: link rows of female and of male patients (0 when none)."""
     with_sex = _links_with_sex(links.where(F.col("disease_id").isNotNull())
-                               .select("patient_id", "disease_id"), patients)
+                               .select("patient_id", "disease_id", "recorded_at"), patients)
     per_id = with_sex.groupBy("disease_id").agg(
         F.count(F.when(F.col("sex") == "F", 1)).alias("f"),
         F.count(F.when(F.col("sex") == "M", 1)).alias("m"))
@@ -374,7 +374,7 @@ def run_export_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_enrichment(links: DataFrame, diseases: DataFrame, patients: DataFrame) -> DataFrame:
     """Every link row with its disease name and patient sex (NULL when missing)."""
     d = diseases.select(F.col("id").alias("__did"), F.col("name").alias("disease_name"))
-    with_name = left_join_nullsafe(links, broadcast_if_bounded(d), "disease_id", "__did", ["disease_name"])
+    with_name = left_join_nullsafe(links, d, "disease_id", "__did", ["disease_name"])
     p = patients.select(F.col("id").alias("__pid"), F.col("sex").alias("patient_sex"))
     return left_join_nullsafe(with_name, p, "patient_id", "__pid", ["patient_sex"]).select(
         "patient_id", "disease_id", "diagnosed_on", "recorded_at", "source", "disease_name", "patient_sex")
@@ -510,7 +510,7 @@ def disease_monthly_trend(links: DataFrame, diseases: DataFrame) -> DataFrame:
     per = (links.where(F.col("diagnosed_on").isNotNull() & F.col("disease_id").isNotNull())
            .groupBy("disease_id", F.trunc("diagnosed_on", "month").alias("month"))
            .agg(F.count(F.lit(1)).alias("n_links")))
-    known = broadcast_if_bounded(diseases.select(F.col("id").alias("disease_id")))
+    known = diseases.select(F.col("id").alias("disease_id"))
     return per.join(known, "disease_id", "left_semi")
 
 
@@ -565,8 +565,8 @@ def disease_counts_by_country(links: DataFrame, patients: DataFrame, diseases: D
     per = (links.where(F.col("patient_id").isNotNull() & F.col("disease_id").isNotNull())
            .join(p, "patient_id")
            .groupBy("country_code", "disease_id").agg(F.count(F.lit(1)).alias("n_links")))
-    known = broadcast_if_bounded(diseases.select(F.col("id").alias("disease_id")))
-    c = broadcast_if_bounded(countries.select(F.col("iso").alias("__iso"), F.col("country").alias("country_name")))
+    known = diseases.select(F.col("id").alias("disease_id"))
+    c = countries.select(F.col("iso").alias("__iso"), F.col("country").alias("country_name"))
     per = per.join(known, "disease_id", "left_semi")
     return (per.join(c, per["country_code"] == c["__iso"], "left")
             .select("country_code", "country_name", "disease_id", "n_links"))

@@ -51,7 +51,7 @@ def run_gate_runs(spark: SparkSession, tables_dir: str, threshold: float = 0.5)
     """Label every run, write the runs partitioned by label, return them."""
     out = new_run_dir(spark, "gate_runs")
     route_runs(label_runs(Tables(spark, tables_dir).model_scores, threshold), out)
-    return spark.read.parquet(out).select("run_id", "label")
+    return spark.read.schema("run_id long, label string").parquet(out)
 
 
 def best_model_per_run(scores: DataFrame) -> DataFrame:

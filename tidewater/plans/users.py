@@ -19,17 +19,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 from pyspark.errors import AnalysisException
 
 from tidewater.functions.envelope import USER_COLUMNS, accepted_users, user_envelopes
-from tidewater.operators.contracts import LoadRejected, violations
+from tidewater.operators.contracts import LoadRejected, refuse_if_any, violations
 from tidewater.operators.keyed import keys_in_conflict, new_keys_only, pick_per_key
 from tidewater.session import checkpointed, is_missing_table, new_run_dir, path_join
 from tidewater.sinks.files import write_csv
 from tidewater.sources.files import read_csv
 from tidewater.sources.tables import Tables
 
+QUARANTINE_SCHEMA = StructType([
+    StructField("request_id", LongType()), StructField("ingest_date", DateType()),
+    StructField("reason", StringType()), StructField("body", StringType())])
 USERS_SCHEMA = StructType([StructField(c, StringType(), False) for c in USER_COLUMNS])
 ARRIVAL = ["ingest_date", "fetched_at", "request_id"]
 
@@ -132,13 +135,16 @@ SELECT request_id, ingest_date, reason, body FROM v WHERE reason IS NOT NULL
 """
 
 
-def write_quarantine(rejected: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write rejected responses in one folder per ingest day."""
-    rejected.write.mode(mode).partitionBy("ingest_date").parquet(path)
+def write_quarantine(rejected: DataFrame, path: str) -> None:
+    """Add rejected responses to the quarantine; earlier loads stay, and a
+    request that it already holds is not added again."""
+    known = read_quarantine(rejected.sparkSession, path).select("request_id")
+    rows = rejected.select(*QUARANTINE_SCHEMA.fieldNames())
+    checkpointed(rows.join(known, "request_id", "left_anti")).write.mode("append").parquet(path)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select("request_id", "ingest_date", "reason", "body")
+    return ensure_table(spark, path, QUARANTINE_SCHEMA)
 
 
 def run_user_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,9 +184,9 @@ def run_accepted_users_all_days(spark: SparkSession, tables_dir: str) -> DataFra
     return accepted_users_all_days(Tables(spark, tables_dir).user_responses)
 
 
-def approx_distinct_emails_daily(responses: DataFrame, lg_config_k: int = 16) -> DataFrame:
+def approx_distinct_emails_daily(responses: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Per ingest day, a sketch estimate of distinct accepted emails (exact
-    while a day is small, about 0.4% relative standard error when large)."""
+    while a day is small, about 0.8% relative standard error when large)."""
     acc = accepted_users(user_envelopes(responses))
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("email", lg_config_k))
     return acc.groupBy("ingest_date").agg(estimate.cast("double").alias("n_emails_approx"))
@@ -286,7 +292,8 @@ def ensure_table(spark: SparkSession, path: str, schema: StructType) -> DataFram
     except AnalysisException as err:
         if not is_missing_table(err):
             raise
-    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+    # Appending also fills a folder that exists without any file.
+    spark.createDataFrame([], schema).write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -314,8 +321,7 @@ def load_keep_first(spark: SparkSession, responses: DataFrame, target_path: str,
     each email the target lacks. A rerun appends nothing."""
     target = ensure_table(spark, target_path, USERS_SCHEMA)
     env = checkpointed(user_envelopes(responses, keep_body=True))  # bodies parsed once
-    write_quarantine(env.where(F.col("reason").isNotNull())
-                     .select("request_id", "ingest_date", "reason", "body"), quarantine_path)
+    write_quarantine(env.where(F.col("reason").isNotNull()), quarantine_path)
     firsts = earliest_per_email(accepted_users(env))
     additions = checkpointed(new_keys_only(firsts, target, "email").select(*USER_COLUMNS))
     additions.write.mode("append").parquet(target_path)
@@ -381,19 +387,18 @@ def run_users_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_strict(spark: SparkSession, responses: DataFrame, target_path: str,
-                max_examples: int = 20) -> DataFrame:
+                conflicts_path: str) -> DataFrame:
     """Append every accepted response, or nothing.
 
     The whole batch is checked first: an email carried by two accepted
-    requests or already in the target raises :class:`LoadRejected` naming up
-    to ``max_examples`` conflicting emails, and the target is left as it was.
+    requests or already in the target raises :class:`LoadRejected`, all
+    conflicting emails are written to ``conflicts_path``, and the target is
+    left as it was.
     """
     target = ensure_table(spark, target_path, USERS_SCHEMA)
     acc = checkpointed(accepted_users(user_envelopes(responses)))
     conflicts = keys_in_conflict(acc, target, "email", "request_id")
-    examples = [r["email"] for r in conflicts.select("email").limit(max_examples).collect()]
-    if examples:
-        raise LoadRejected(f"{len(examples)}+ conflicting emails, e.g. {examples[:3]}", examples)
+    refuse_if_any(conflicts.select("email"), "conflicting emails", conflicts_path)
     acc.select(*USER_COLUMNS).write.mode("append").parquet(target_path)
     return spark.read.parquet(target_path)
 
@@ -416,7 +421,7 @@ def run_ingest_users_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = path_join(root, "users")
     _seed_target(spark, t.user_accounts, target)
     try:
-        return load_strict(spark, t.user_responses, target)
+        return load_strict(spark, t.user_responses, target, path_join(root, "conflicts"))
     except LoadRejected:
         return spark.read.parquet(target)
 
@@ -466,6 +471,32 @@ SELECT first_name, last_name, country, username, password, email FROM a
 """
 
 
+def load_staged_users(spark: SparkSession, staging: str, target_path: str, repeats_path: str) -> DataFrame:
+    """Add the users of a headerless staging file, read by position, to the target.
+
+    Emails that the target holds keep their row, so loading a file again
+    changes nothing. A file that repeats an email raises
+    :class:`LoadRejected`: its lines have no order to choose by.
+    """
+    target = ensure_table(spark, target_path, USERS_SCHEMA)
+    staged = read_csv(spark, staging, USERS_SCHEMA, header=False, sep=",")
+    repeated = staged.groupBy("email").count().where("count > 1").select("email")
+    refuse_if_any(repeated, "emails that the file repeats", repeats_path)
+    checkpointed(new_keys_only(staged, target, "email").select(*USER_COLUMNS)).write.mode("append").parquet(target_path)
+    return spark.read.parquet(target_path)
+
+
+def run_users_staging_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage the earliest accepted response per email, then load the file into
+    a copy of the current target."""
+    t = Tables(spark, tables_dir)
+    root = new_run_dir(spark, "users_staging_load")
+    staging, target = path_join(root, "staging"), path_join(root, "users")
+    write_csv(first_response_per_email(t.user_responses).select(*USER_COLUMNS), staging, header=False, sep=",")
+    _seed_target(spark, t.user_accounts, target)
+    return load_staged_users(spark, staging, target, path_join(root, "repeats"))
+
+
 # ------------------------------------------------------------------ strict per-day catch-up
 
 def resolve_strict_days(acc: DataFrame, target: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ call because parsing reads the landed copy.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import time
 import urllib.error
 import urllib.parse
@@ -57,7 +58,16 @@ class HttpJsonClient:
         return 0, None
 
 
-def repeated_requests(spark: SparkSession, n: int, first_request_id: int = 1,
+def new_request_ids() -> int:
+    """The first of a run's request ids: nanoseconds since 1970.
+
+    A call takes far longer than a nanosecond, so the ids of a later run begin
+    beyond those of an earlier one, and landed responses never share an id.
+    """
+    return time.time_ns()
+
+
+def repeated_requests(spark: SparkSession, n: int, first_request_id: int,
                       params: dict[str, str] | None = None, partitions: int | None = None) -> DataFrame:
     """``n`` identical calls (one user each), numbered from ``first_request_id``."""
     pairs = F.create_map(*[x for k, v in (params or {}).items() for x in (F.lit(k), F.lit(v))]) \
@@ -66,15 +76,6 @@ def repeated_requests(spark: SparkSession, n: int, first_request_id: int = 1,
         F.col("id").alias("request_id"), pairs.alias("params"))
 
 
-def paged_requests(spark: SparkSession, country: str, pages: int, limit: int = 100,
-                   first_request_id: int = 1) -> DataFrame:
-    """One call per page of a country-filtered listing."""
-    return spark.range(pages).select(
-        (F.col("id") + F.lit(first_request_id)).alias("request_id"),
-        F.create_map(F.lit("country"), F.lit(country), F.lit("limit"), F.lit(str(limit)),
-                     F.lit("page"), (F.col("id") + 1).cast("string")).alias("params"))
-
-
 def fetch_responses(requests: DataFrame, client_factory: Callable[[], Client],
                     ingest_date: dt.date | None = None) -> DataFrame:
     """Call the API once per request row on the executors.
@@ -91,35 +92,70 @@ def fetch_responses(requests: DataFrame, client_factory: Callable[[], Client],
             for rid, params in zip(pdf["request_id"], pdf["params"]):
                 p = dict(params) if params is not None else {}
                 status, body = client(p)
-                out.append((int(rid), day, pd.Timestamp.now(tz="UTC").tz_localize(None), p, int(status), body))
+                out.append((int(rid), day, pd.Timestamp.now(tz="UTC"), p, int(status), body))
             yield pd.DataFrame(out, columns=["request_id", "ingest_date", "fetched_at", "params",
                                              "status", "body"])
 
     return requests.select("request_id", "params").mapInPandas(call, RESPONSE_DDL)
 
 
+def _has_results(status: int, body: str | None) -> bool:
+    try:
+        return status == 200 and bool(json.loads(body or "null")["results"])
+    except (ValueError, TypeError, KeyError):
+        return False
+
+
+def fetch_all_pages(requests: DataFrame, client_factory: Callable[[], Client],
+                    ingest_date: dt.date | None = None) -> DataFrame:
+    """Call a listing page by page until one has no results, for each request row.
+
+    Pages of a listing can only be read in turn, so a listing is one task's
+    work; several listings run side by side. Page ``p`` has the request's id
+    plus ``p - 1``. The last, empty or failed, response is landed as well.
+    """
+    day = ingest_date or dt.datetime.now(dt.timezone.utc).date()
+
+    def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        client = client_factory()
+        for pdf in batches:
+            for first_id, params in zip(pdf["request_id"], pdf["params"]):
+                page, more = 0, True
+                while more:
+                    page += 1
+                    p = {**dict(params), "page": str(page)}
+                    status, body = client(p)
+                    more = _has_results(status, body)
+                    yield pd.DataFrame({
+                        "request_id": [int(first_id) + page - 1], "ingest_date": [day],
+                        "fetched_at": [pd.Timestamp.now(tz="UTC")], "params": [p], "status": [int(status)],
+                        "body": [body]})
+
+    return requests.select("request_id", "params").mapInPandas(call, RESPONSE_DDL)
+
+
 def land_responses(responses: DataFrame, landing: str) -> None:
     """Append fetched responses under ``landing``, one folder per ingest date."""
     responses.write.mode("append").partitionBy("ingest_date").parquet(landing)
 
 
 def fetch_users(spark: SparkSession, client_factory: Callable[[], Client], n: int, landing: str,
-                first_request_id: int = 1, ingest_date: dt.date | None = None,
+                ingest_date: dt.date | None = None,
                 partitions: int | None = None) -> DataFrame:
     """Call the user API ``n`` times (one user per call) and land the responses.
 
     Returns the landed rows read back from ``landing``, so later steps never
     repeat a call.
     """
-    requests = repeated_requests(spark, n, first_request_id, partitions=partitions)
+    requests = repeated_requests(spark, n, new_request_ids(), partitions=partitions)
     land_responses(fetch_responses(requests, client_factory, ingest_date), landing)
     return spark.read.parquet(landing)
 
 
-def fetch_cities(spark: SparkSession, client_factory: Callable[[], Client], country: str, pages: int,
-                 landing: str, limit: int = 100, first_request_id: int = 1,
-                 ingest_date: dt.date | None = None) -> DataFrame:
-    """Call the city API for ``pages`` pages of one country and land the responses."""
-    requests = paged_requests(spark, country, pages, limit, first_request_id)
-    land_responses(fetch_responses(requests, client_factory, ingest_date), landing)
+def fetch_cities(spark: SparkSession, client_factory: Callable[[], Client], country: str, landing: str,
+                 limit: int = 100, ingest_date: dt.date | None = None) -> DataFrame:
+    """Call the city API for every page of one country and land the responses."""
+    listing = spark.createDataFrame([(new_request_ids(), {"country": country, "limit": str(limit)})],
+                                    "request_id long, params map<string,string>")
+    land_responses(fetch_all_pages(listing, client_factory, ingest_date), landing)
     return spark.read.parquet(landing)

@@ -50,6 +50,8 @@ def read_database(spark: SparkSession, url: str, table: str | None = None, query
     if partition_column is not None and (lower is None or upper is None):
         source = table if table is not None else f"({query}) AS q"
         lower, upper = column_bounds(spark, url, source, partition_column, properties)
+        if lower is None:  # no value to split by
+            partition_column = num_partitions = None
     opts = jdbc_options(url, table, query, partition_column, lower, upper, num_partitions, fetchsize,
                         properties)
     return spark.read.format("jdbc").options(**opts).load()

@@ -21,6 +21,11 @@ class Tables:
     def path(self, name: str) -> str:
         return path_join(self.folder, f"{name}.parquet")
 
+    def stream_path(self, name: str) -> str:
+        """A pattern for file streams, which refuse a plain path to one file;
+        it matches a table stored as one file or as a folder of part files."""
+        return self.path(name)[:-1] + "[t]"
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 

@@ -8,10 +8,9 @@ from pyspark.sql.types import (BooleanType, DateType, DoubleType, IntegerType, L
                                StringType, StructField, StructType, TimestampType)
 
 from tidewater.functions.envelope import USER_COLUMNS, accepted_users, user_envelopes
-from tidewater.operators.joins import broadcast_if_bounded
 from tidewater.operators.keyed import pick_per_key
 from tidewater.plans import cities, models
-from tidewater.plans.users import ARRIVAL, USER_VERDICTS_CTE
+from tidewater.plans.users import ARRIVAL, QUARANTINE_SCHEMA, USER_VERDICTS_CTE
 from tidewater.session import checkpointed, new_run_dir, path_join
 from tidewater.sinks.versioned import VersionedTable
 from tidewater.sources.tables import Tables
@@ -27,9 +26,6 @@ USER_STATE_SCHEMA = StructType(
     [StructField(c, StringType()) for c in USER_COLUMNS]
     + [StructField("ingest_date", DateType()), StructField("fetched_at", TimestampType()),
        StructField("request_id", LongType())])
-QUARANTINE_SCHEMA = StructType([
-    StructField("request_id", LongType()), StructField("ingest_date", DateType()),
-    StructField("reason", StringType()), StructField("body", StringType())])
 
 
 # ------------------------------------------------------------------ disease counts
@@ -52,14 +48,14 @@ def disease_link_totals(links: DataFrame, diseases: DataFrame) -> DataFrame:
     store in the checkpoint holds one count per disease, a set bounded by the
     disease table, so no watermark is needed and late links are never lost.
     """
-    d = broadcast_if_bounded(diseases.select(F.col("id").alias("__id"), F.col("name").alias("disease_name")))
+    d = diseases.select(F.col("id").alias("__id"), F.col("name").alias("disease_name"))
     joined = links.join(d, links["disease_id"] == d["__id"], "left")
     return joined.groupBy(F.col("__id").alias("disease_id"), "disease_name").agg(
         F.count(F.lit(1)).alias("n_links"))
 
 
 def stream_disease_counts(spark: SparkSession, source: str, diseases: DataFrame, table_root: str,
-                          checkpoint: str, glob: str | None = None,
+                          checkpoint: str,
                           max_files_per_trigger: int | None = None) -> VersionedTable:
     """Keep per-disease link totals for the Parquet files under ``source``.
 
@@ -70,7 +66,7 @@ def stream_disease_counts(spark: SparkSession, source: str, diseases: DataFrame,
     """
     table = VersionedTable(spark, table_root, DISEASE_COUNT_SCHEMA)
     schema = StructType([StructField("patient_id", LongType()), StructField("disease_id", LongType())])
-    stream = file_stream(spark, source, schema, glob, max_files_per_trigger)
+    stream = file_stream(spark, source, schema, max_files_per_trigger)
     totals = disease_link_totals(stream, diseases)
     table.rows_read = run_available(totals, apply_once(table, upsert_by_key("disease_id")), checkpoint,
                                     output_mode="update")
@@ -85,11 +81,11 @@ GROUP BY d.id, d.name
 
 
 def run_disease_counts_streaming(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the link table file of ``tables_dir`` into per-disease totals."""
+    """Stream the link table of ``tables_dir`` into per-disease totals."""
     t = Tables(spark, tables_dir)
     root = new_run_dir(spark, "disease_counts_streaming")
-    table = stream_disease_counts(spark, tables_dir, t.disease, path_join(root, "counts"),
-                                  path_join(root, "checkpoint"), glob="patient_disease.parquet")
+    table = stream_disease_counts(spark, t.stream_path("patient_disease"), t.disease,
+                                  path_join(root, "counts"), path_join(root, "checkpoint"))
     return table.read()
 
 
@@ -110,21 +106,21 @@ def labels_of(table: VersionedTable) -> DataFrame:
 
 
 def stream_run_labels(spark: SparkSession, source: str, table_root: str, checkpoint: str,
-                      threshold: float = 0.5, glob: str | None = None,
+                      threshold: float = 0.5,
                       max_files_per_trigger: int | None = None) -> VersionedTable:
     """Fold the scores in the files under ``source`` into per-run pass flags
     kept at ``table_root`` (read them with :func:`labels_of`)."""
     table = VersionedTable(spark, table_root, RUN_LABEL_SCHEMA)
     schema = StructType([StructField("run_id", LongType()), StructField("accuracy", DoubleType())])
-    stream = file_stream(spark, source, schema, glob, max_files_per_trigger)
+    stream = file_stream(spark, source, schema, max_files_per_trigger)
     table.rows_read = run_available(stream, apply_once(table, merge_run_labels(threshold)), checkpoint)
     return table
 
 
 def run_gate_runs_streaming(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_run_dir(spark, "gate_runs_streaming")
-    table = stream_run_labels(spark, tables_dir, path_join(root, "labels"), path_join(root, "checkpoint"),
-                              glob="model_scores.parquet")
+    table = stream_run_labels(spark, Tables(spark, tables_dir).stream_path("model_scores"),
+                              path_join(root, "labels"), path_join(root, "checkpoint"))
     return labels_of(table)
 
 
@@ -132,12 +128,12 @@ def run_gate_runs_streaming(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_city_snapshot(current: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
     """Latest observation per (country, city) across the snapshot and the batch."""
-    updates = cities.latest_per_city(cities.city_observations(batch))
+    updates = cities.city_observations(batch)
     return cities.latest_per_city(current.unionByName(updates.select(*cities.SNAPSHOT_SCHEMA.fieldNames())))
 
 
 def stream_city_snapshot(spark: SparkSession, source: str, table_root: str, checkpoint: str,
-                         glob: str | None = None, max_files_per_trigger: int | None = None) -> VersionedTable:
+                         max_files_per_trigger: int | None = None) -> VersionedTable:
     """Fold the city responses in the files under ``source`` into the latest
     observation per (country, city), kept at ``table_root``."""
     table = VersionedTable(spark, table_root, cities.SNAPSHOT_SCHEMA)
@@ -146,15 +142,15 @@ def stream_city_snapshot(spark: SparkSession, source: str, table_root: str, chec
         StructField("fetched_at", TimestampType()),
         StructField("params", MapType(StringType(), StringType())),
         StructField("status", IntegerType()), StructField("body", StringType())])
-    stream = file_stream(spark, source, schema, glob, max_files_per_trigger)
+    stream = file_stream(spark, source, schema, max_files_per_trigger)
     table.rows_read = run_available(stream, apply_once(table, merge_city_snapshot), checkpoint)
     return table
 
 
 def run_city_refresh_streaming(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_run_dir(spark, "city_refresh_streaming")
-    table = stream_city_snapshot(spark, tables_dir, path_join(root, "snapshot"), path_join(root, "checkpoint"),
-                                 glob="city_responses.parquet")
+    table = stream_city_snapshot(spark, Tables(spark, tables_dir).stream_path("city_responses"),
+                                 path_join(root, "snapshot"), path_join(root, "checkpoint"))
     return table.read().select(*cities.SNAPSHOT_COLUMNS)
 
 
@@ -198,7 +194,7 @@ def stream_users_catchup(spark: SparkSession, landing: str, table_root: str, qua
     """Ingest date folders under ``landing`` into the users table, keeping the
     earliest accepted response per email."""
     table = VersionedTable(spark, table_root, USER_STATE_SCHEMA)
-    stream = file_stream(spark, landing, RESPONSE_SCHEMA, None, max_files_per_trigger)
+    stream = file_stream(spark, landing, RESPONSE_SCHEMA, max_files_per_trigger)
     table.rows_read = run_available(stream, apply_once(table, merge_first_users(quarantine_root)), checkpoint)
     return table
 

@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQueryListener
 from pyspark.sql.types import StructType
 
 from tidewater.sinks.versioned import VersionedTable
 
 
-def file_stream(spark: SparkSession, path: str, schema: StructType, glob: str | None = None,
+def file_stream(spark: SparkSession, path: str, schema: StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet file stream over ``path`` (partition folders such as
     ``ingest_date=2025-01-01`` become a column)."""
     reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
@@ -33,6 +33,27 @@ def apply_once(table: VersionedTable, merge: Callable[[DataFrame, DataFrame, int
     return apply
 
 
+class _InputRows(StreamingQueryListener):
+    """Adds up the input rows of every micro-batch of one query."""
+
+    def __init__(self):
+        self.rows: dict[str, int] = {}
+        self.ended: dict[str, threading.Event] = {}
+
+    def ended_event(self, run_id: str) -> threading.Event:
+        return self.ended.setdefault(run_id, threading.Event())
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        run_id = str(event.progress.runId)
+        self.rows[run_id] = self.rows.get(run_id, 0) + event.progress.numInputRows
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended_event(str(event.runId)).set()
+
+
 def run_available(stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str,
                   output_mode: str = "append") -> int:
     """Process all input available now, in micro-batches, then stop.
@@ -41,16 +62,23 @@ def run_available(stream: DataFrame, apply: Callable[[DataFrame, int], None], ch
     number of input rows this run read (0 when the checkpoint shows
     everything was processed before).
     """
+    counter, streams = _InputRows(), stream.sparkSession.streams
+    streams.addListener(counter)
     query = (stream.writeStream.foreachBatch(apply)
              .outputMode(output_mode)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+        # Events arrive in order, so the last one follows all progress.
+        counter.ended_event(str(query.runId)).wait(timeout=60)
+    finally:
+        streams.removeListener(counter)
     err = query.exception()
     if err is not None:
         raise RuntimeError(f"streaming query failed: {err}")
-    return sum(int(p.get("numInputRows", 0)) for p in query.recentProgress)
+    return counter.rows.get(str(query.runId), 0)
 
 
 def start_continuous(stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str,
