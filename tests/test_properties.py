@@ -81,3 +81,23 @@ def test_strict_days_equal_sequential_processing(spark, rows, accounts):
     for d, ok in days.items():
         emails = [e for dd, e in rows if dd == d]
         assert ok == all(want.get(e) == d for e in emails)
+
+
+def test_strict_days_take_one_pass_however_long_the_chain(spark):
+    import datetime as dt
+    from tidewater.plans.users import USERS_SCHEMA, resolve_strict_days
+    target = spark.createDataFrame([], USERS_SCHEMA)
+
+    def resolve(n_days, group):
+        # Day d shares one email with day d - 1, across the end of 1969.
+        rows = [(dt.date(1969, 12, 1) + dt.timedelta(d), f"e{d + k}") for d in range(n_days) for k in (0, 1)]
+        acc = spark.createDataFrame(rows, "ingest_date date, email string")
+        spark.sparkContext.setJobGroup(group, group)
+        days = sorted(map(tuple, resolve_strict_days(acc, target).collect()))
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+        return [accepted for _, accepted in days], jobs
+
+    few, jobs_few = resolve(3, "three-days")
+    many, jobs_many = resolve(130, "many-days")
+    assert few == [True, False, True] and many == [True, False] * 65
+    assert jobs_many == jobs_few

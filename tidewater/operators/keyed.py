@@ -21,18 +21,18 @@ def pick_per_key(df: DataFrame, keys: list[str], order_by: list[str], columns: l
         *keys, *[F.col(f"__row.{c}").alias(c) for c in columns if c not in keys])
 
 
-def keys_in_conflict(batch: DataFrame, target: DataFrame, key: str, unit: str) -> DataFrame:
+def keys_in_conflict(batch: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """Keys that make a strict append fail.
 
-    A key conflicts when two or more distinct ``unit`` values of the batch
-    carry it, or when the target already holds it. Returns
-    ``key, n_units, in_target`` for the conflicting keys only.
+    A key conflicts when two or more rows of the batch carry it, or when the
+    target already holds it. Returns ``key, n_rows, in_target`` for the
+    conflicting keys only.
     """
-    per_key = batch.groupBy(key).agg(F.count_distinct(unit).alias("n_units"))
+    per_key = batch.groupBy(key).agg(F.count("*").alias("n_rows"))
     in_target = target.select(key).distinct().withColumn("in_target", F.lit(True))
     return (per_key.join(in_target, key, "left")
             .withColumn("in_target", F.coalesce("in_target", F.lit(False)))
-            .where((F.col("n_units") > 1) | F.col("in_target")))
+            .where((F.col("n_rows") > 1) | F.col("in_target")))
 
 
 def new_keys_only(batch: DataFrame, target: DataFrame, key: str) -> DataFrame:

@@ -17,7 +17,9 @@ of responses can be parsed once and reported on many times.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections import defaultdict
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 from pyspark.errors import AnalysisException
@@ -239,8 +241,8 @@ def email_conflicts(responses: DataFrame, target: DataFrame) -> DataFrame:
     """Emails that would fail a strict load: repeated across accepted requests
     or already in the target."""
     acc = accepted_users(user_envelopes(responses))
-    conflicts = keys_in_conflict(acc, target, "email", "request_id")
-    return conflicts.select("email", F.col("n_units").cast("bigint").alias("n_requests"), "in_target")
+    conflicts = keys_in_conflict(acc, target, "email")
+    return conflicts.select("email", F.col("n_rows").alias("n_requests"), "in_target")
 
 
 EMAIL_CONFLICTS_SQL = USER_VERDICTS_CTE + """
@@ -397,7 +399,7 @@ def load_strict(spark: SparkSession, responses: DataFrame, target_path: str,
     """
     target = ensure_table(spark, target_path, USERS_SCHEMA)
     acc = checkpointed(accepted_users(user_envelopes(responses)))
-    conflicts = keys_in_conflict(acc, target, "email", "request_id")
+    conflicts = keys_in_conflict(acc, target, "email")
     refuse_if_any(conflicts.select("email"), "conflicting emails", conflicts_path)
     acc.select(*USER_COLUMNS).write.mode("append").parquet(target_path)
     return spark.read.parquet(target_path)
@@ -502,83 +504,60 @@ def run_users_staging_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resolve_strict_days(acc: DataFrame, target: DataFrame) -> DataFrame:
     """Decide, for each ingest day in order, whether its strict load succeeds.
 
-    A day is refused when an email repeats among its requests, is already in
-    the target, or was loaded by an earlier accepted day. Days depend on each
-    other only through emails seen on two or more days, so only those
-    (day, email) pairs enter the resolution. It proceeds in rounds: a day is
-    refused once an earlier accepted day shares an email with it, and
-    accepted once no earlier undecided day shares one. The earliest undecided
-    day is always decided, so the rounds end. Only the per-day status, one row
-    per calendar day, is kept on the driver.
+    ``acc`` has one row per accepted request. A day is refused when an email
+    repeats among its requests, is already in the target, or was loaded by an
+    earlier accepted day. Days depend on each other only through shared
+    emails, so one job reduces those to a bitmap per day of the days it
+    shares an email with. The bitmaps, whose size the calendar bounds, then
+    decide the days one after the other on the driver.
 
-    Returns ``ingest_date, accepted`` for every day with accepted responses.
+    Returns ``ingest_date, accepted`` for every day with accepted requests;
+    requests without a day belong to none.
     """
-    spark = acc.sparkSession
-    pairs = acc.select("ingest_date", "email", "request_id")
-    in_target = target.select("email").distinct()
-    per_day_email = pairs.groupBy("ingest_date", "email").agg(F.count_distinct("request_id").alias("n"))
-    marked = per_day_email.join(in_target.withColumn("__t", F.lit(True)), "email", "left")
-    days = marked.groupBy("ingest_date").agg(
-        F.max((F.col("n") > 1) | F.col("__t").isNotNull()).alias("blocked_alone"))
-    shared = checkpointed(marked.where(F.col("__t").isNull())
-                          .select("ingest_date", "email")
-                          .withColumn("__days", F.count(F.lit(1)).over(Window.partitionBy("email")))
-                          .where(F.col("__days") > 1).select("ingest_date", "email"))
-
-    status = {r["ingest_date"]: (False if r["blocked_alone"] else None) for r in days.collect()}
-    while any(v is None for v in status.values()):
-        st = spark.createDataFrame([(d, v) for d, v in status.items()],
-                                   "ingest_date date, accepted boolean")
-        tagged = shared.join(F.broadcast(st), "ingest_date")
-        per_email = tagged.groupBy("email").agg(
-            F.min(F.when(F.col("accepted"), F.col("ingest_date"))).alias("acc_min"),
-            F.min(F.when(F.col("accepted").isNull(), F.col("ingest_date"))).alias("und_min"))
-        open_days = tagged.where(F.col("accepted").isNull()).join(per_email, "email")
-        verdicts = open_days.groupBy("ingest_date").agg(
-            F.max(F.col("acc_min") < F.col("ingest_date")).alias("blocked"),
-            F.max(F.col("und_min") < F.col("ingest_date")).alias("pending")).collect()
-        touched = {}
-        for r in verdicts:
-            if r["blocked"]:
-                touched[r["ingest_date"]] = False
-            elif not r["pending"]:
-                touched[r["ingest_date"]] = True
-        # Undecided days without shared emails depend on nothing.
-        with_shared = {r["ingest_date"] for r in verdicts}
-        for d, v in status.items():
-            if v is None and d not in with_shared:
-                touched[d] = True
-        if not touched:
-            first_open = min(d for d, v in status.items() if v is None)
-            raise RuntimeError(f"no progress resolving day {first_open}")
-        status.update(touched)
-    return spark.createDataFrame(list(status.items()), "ingest_date date, accepted boolean")
+    in_target = target.select("email").distinct().withColumn("__t", F.lit(True))
+    marked = checkpointed(acc.where(F.col("ingest_date").isNotNull())
+                          .groupBy("ingest_date", "email").agg(F.count("*").alias("n"))
+                          .join(in_target, "email", "left")
+                          .select("email", F.unix_date("ingest_date").alias("day"),
+                                  ((F.col("n") > 1) | F.col("__t").isNotNull()).alias("blocked")))
+    blocked = dict(marked.groupBy("day").agg(F.max("blocked")).collect())
+    days_of_email = marked.groupBy("email", F.shiftright("day", 6).alias("block")).agg(
+        F.bit_or(F.expr("shiftleft(1L, pmod(day, 64))")).alias("days"))
+    shared = defaultdict(dict)
+    for row in marked.join(days_of_email, "email").groupBy("day", "block").agg(F.bit_or("days").alias("days")).collect():
+        shared[row.day][row.block] = row.days
+
+    accepted = defaultdict(int)
+    verdicts = []
+    for day in sorted(blocked):
+        free = not blocked[day] and not any(accepted[block] & days for block, days in shared[day].items())
+        if free:
+            accepted[day // 64] |= 1 << day % 64
+        verdicts.append((day, free))
+    return acc.sparkSession.createDataFrame(verdicts, "day int, accepted boolean").select(
+        F.date_from_unix_date("day").alias("ingest_date"), "accepted")
 
 
 def load_strict_daily(responses: DataFrame, target: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Strict per-day catch-up.
 
     Returns ``(final target with loaded_on, refused days report)``. Target
-    rows that were already present have ``loaded_on`` NULL. The report lists
-    each refused day with its conflicting emails.
+    rows that were already present have ``loaded_on`` NULL. The report has a
+    row ``ingest_date, email`` for each conflicting email of a refused day.
     """
     acc = checkpointed(accepted_users(user_envelopes(responses)))
-    days = resolve_strict_days(acc, target)
-    accepted_days = days.where("accepted").select("ingest_date")
-    loaded = (acc.join(F.broadcast(accepted_days), "ingest_date", "left_semi")
-              .select(*USER_COLUMNS, F.col("ingest_date").alias("loaded_on")))
+    # One row per day, so the joins below may broadcast it.
+    days = F.broadcast(resolve_strict_days(acc, target))
+    judged = acc.join(days, "ingest_date")
+    loaded = judged.where("accepted").select(*USER_COLUMNS, F.col("ingest_date").alias("loaded_on"))
     final = target.select(*USER_COLUMNS, F.lit(None).cast("date").alias("loaded_on")).unionByName(loaded)
 
-    refused_days = days.where(~F.col("accepted")).select("ingest_date")
-    refused_rows = acc.join(F.broadcast(refused_days), "ingest_date", "left_semi")
-    earlier = (loaded.select("email", F.col("loaded_on"))
-               .unionByName(target.select("email", F.lit(None).cast("date").alias("loaded_on"))))
-    per_email = earlier.groupBy("email").agg(
+    first_loaded = final.groupBy("email").agg(
         F.min(F.coalesce("loaded_on", F.lit("0001-01-01").cast("date"))).alias("first_loaded"))
-    repeats = refused_rows.groupBy("ingest_date", "email").agg(F.count_distinct("request_id").alias("n"))
-    report = (repeats.join(per_email, "email", "left")
+    requests = judged.where(~F.col("accepted")).groupBy("ingest_date", "email").agg(F.count("*").alias("n"))
+    report = (requests.join(first_loaded, "email", "left")
               .where((F.col("n") > 1) | (F.col("first_loaded") < F.col("ingest_date")))
-              .groupBy("ingest_date").agg(F.sort_array(F.collect_set("email")).alias("conflicting_emails")))
+              .select("ingest_date", "email"))
     return final, report
 
 
