@@ -196,11 +196,13 @@ def test_daily_strict_equals_sequential_days(spark, small_dir, odd_dir, folder):
     assert sorted(map(tuple, final.collect()), key=repr) == want
     loaded_on = {r[5]: r[6] for r in want if r[6] is not None}
     loaded_days = set(loaded_on.values())
-    refused = {r["ingest_date"]: r["conflicting_emails"] for r in report.collect()}
+    refused = {}
+    for r in report.collect():
+        refused.setdefault(r["ingest_date"], []).append(r["email"])
     assert set(refused) == {r[1] for r in acc} - loaded_days
     in_target = {r[5] for r in accounts}
     for day, emails in refused.items():
-        assert emails
+        assert len(emails) == len(set(emails))
         for e in emails:
             same_day = [r for r in acc if r[1] == day and r[7] == e]
             earlier = e in loaded_on and loaded_on[e] < day
@@ -368,7 +370,7 @@ def test_index_documents_have_stable_ids_and_listed_columns(spark, small_dir, tm
 
     index_documents(docs, client=client, batch_size=50)
     assert sent.value == docs.count()
-    index_documents(docs, bulk_path=f"{tmp_out}/small", batch_size=100)
+    index_documents(docs, bulk_path=f"{tmp_out}/small", file_documents=100)
     files = glob.glob(f"{tmp_out}/small/part-*")
     assert len(files) >= docs.count() // 100
     assert all(sum(1 for _ in open(f)) <= 200 for f in files)

@@ -50,13 +50,15 @@ def table_documents(df: DataFrame, index: str, columns: list[str], id_col: str)
 
 
 def index_documents(docs: DataFrame, client: Callable[[Batch], None] | None = None,
-                    bulk_path: str | None = None, batch_size: int = 500) -> DataFrame:
+                    bulk_path: str | None = None, batch_size: int = 500,
+                    file_documents: int = 200_000) -> DataFrame:
     """Index ``docs`` (columns index, doc_id, doc) and return them.
 
     With ``client``, each partition calls ``client(batch)`` with at most
     ``batch_size`` documents at a time. Otherwise bulk files are written to
     ``bulk_path`` (replacing previous ones), each holding at most
-    ``batch_size`` documents so every file is one loadable bulk request.
+    ``file_documents`` documents: about 100 MB of patients. A loader may cut
+    them after any even number of lines.
     """
     if client is not None:
         def send(rows: Iterable) -> None:
@@ -72,7 +74,7 @@ def index_documents(docs: DataFrame, client: Callable[[Batch], None] | None = No
         docs.select("index", "doc_id", "doc").foreachPartition(send)
     elif bulk_path is not None:
         (docs.select(bulk_lines(F.col("index"), F.col("doc_id"), F.col("doc")).alias("value"))
-         .write.mode("overwrite").option("maxRecordsPerFile", str(batch_size)).text(bulk_path))
+         .write.mode("overwrite").option("maxRecordsPerFile", str(file_documents)).text(bulk_path))
     else:
         raise ValueError("give a client or a bulk_path")
     return docs
