@@ -1,6 +1,7 @@
 """Streaming jobs: stop and restart over growing input equals the batch result,
 and replaying input changes nothing."""
 
+import glob
 import os
 
 from pyspark.sql import functions as F
@@ -66,16 +67,43 @@ def test_user_catchup_restart_reads_only_new_days(spark, small_dir, tmp_out):
               max_files_per_trigger=5)
     jobs.land_by_ingest_date(resp.where(F.col("ingest_date") < F.lit(cut)), landing)
     first = jobs.stream_users_catchup(spark, landing, **kw)
-    n_commits = spark.read.json(f"{tmp_out}/users/_commits").count()
+    n_batches = len(glob.glob(f"{tmp_out}/users/stream=*/batch=*"))
     later = resp.where(F.col("ingest_date") >= F.lit(cut))
     jobs.land_by_ingest_date(later, landing)
     table = jobs.stream_users_catchup(spark, landing, **kw)
-    assert spark.read.json(f"{tmp_out}/users/_commits").count() > n_commits
+    assert len(glob.glob(f"{tmp_out}/users/stream=*/batch=*")) > n_batches
     assert table.rows_read == later.count()
     assert first.rows_read == resp.count() - later.count()
     assert jobs.stream_users_catchup(spark, landing, **kw).rows_read == 0
     got = table.read().select(*users.USER_COLUMNS)
     want = users.first_response_per_email(resp).select(*users.USER_COLUMNS)
     assert rows_of_spark(got) == rows_of_spark(want)
-    rejected = spark.read.parquet(f"{tmp_out}/q/*").select("request_id").distinct().count()
+    rejected = spark.read.parquet(f"{tmp_out}/q").select("request_id").distinct().count()
     assert rejected == users.rejected_users(resp).count()
+
+
+def test_second_checkpoint_adds_its_rows_and_compaction_keeps_them(spark, tmp_out):
+    scores = spark.createDataFrame([(1, 0.9), (2, 0.1)], "run_id bigint, accuracy double")
+    scores.write.parquet(f"{tmp_out}/a")
+    spark.createDataFrame([(2, 0.8), (3, 0.2)], scores.schema).write.parquet(f"{tmp_out}/b")
+    jobs.stream_run_labels(spark, f"{tmp_out}/a", f"{tmp_out}/labels", f"{tmp_out}/ckpt1")
+    table = jobs.stream_run_labels(spark, f"{tmp_out}/b", f"{tmp_out}/labels", f"{tmp_out}/ckpt2")
+    want = [(1, True), (2, True), (3, False)]
+    assert sorted(map(tuple, table.read().collect())) == want
+    compacted = table.compact(f"{tmp_out}/compacted")
+    assert sorted(map(tuple, compacted.read().collect())) == want
+    assert len(glob.glob(f"{tmp_out}/compacted/stream=*/batch=*")) == 1
+
+
+def test_totals_start_anew_with_a_new_checkpoint(spark, tmp_out):
+    diseases = spark.createDataFrame([(1, "Asthma")], "id bigint, name string")
+    links = spark.createDataFrame([(7, 1), (8, 1)], "patient_id bigint, disease_id bigint")
+    links.write.parquet(f"{tmp_out}/a")
+    for checkpoint in ("ckpt1", "ckpt2"):
+        table = jobs.stream_disease_counts(spark, f"{tmp_out}/a", diseases, f"{tmp_out}/counts",
+                                           f"{tmp_out}/{checkpoint}")
+        assert table.rows_read == 2
+        assert [tuple(r) for r in table.read().collect()] == [(1, "Asthma", 2)]
+        links.write.mode("append").parquet(f"{tmp_out}/b")
+    table = jobs.stream_disease_counts(spark, f"{tmp_out}/b", diseases, f"{tmp_out}/counts", f"{tmp_out}/ckpt3")
+    assert [tuple(r) for r in table.read().collect()] == [(1, "Asthma", 4)]

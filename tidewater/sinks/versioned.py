@@ -4,7 +4,7 @@ Plain Parquet has no atomic overwrite or MERGE. A versioned table writes each
 new state to its own folder and then appends one small commit record naming
 it; readers follow the newest commit. A failure before the commit leaves the
 previous version in force, and a reader never sees a half-written state.
-Commits carry the streaming batch id they apply, so a replayed micro-batch
+Commits carry the stream and the batch id they apply, so a replayed micro-batch
 is recognised and skipped (exactly-once with ``foreachBatch``).
 
 Superseded version folders are left in place for readers still using them.
@@ -12,11 +12,10 @@ Superseded version folders are left in place for readers still using them.
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -24,8 +23,9 @@ from tidewater.session import is_missing_table, path_join
 
 _COMMIT_SCHEMA = StructType([
     StructField("version", StringType(), False),
+    StructField("number", LongType(), False),
+    StructField("stream", StringType(), False),
     StructField("batch_id", LongType(), False),
-    StructField("committed_at", StringType(), False),
 ])
 
 
@@ -37,30 +37,35 @@ class VersionedTable:
         self._commits = path_join(root, "_commits")
         self.rows_read = 0  # input rows of the last streaming run applied to this table
 
-    def _latest_commit(self):
+    def last_commit(self) -> Row | None:
+        """``version``, ``number``, ``stream`` and ``batch_id`` of the newest commit."""
         try:
             log = self.spark.read.schema(_COMMIT_SCHEMA).json(self._commits)
         except AnalysisException as err:
             if is_missing_table(err):  # no commit yet
                 return None
             raise
-        return log.orderBy(F.col("batch_id").desc(), F.col("committed_at").desc()).first()
+        return log.orderBy(F.desc("number")).first()
 
     def last_batch_id(self) -> int | None:
-        commit = self._latest_commit()
+        commit = self.last_commit()
         return None if commit is None else commit["batch_id"]
 
+    def empty(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.schema)
+
     def read(self) -> DataFrame:
         """The current version; an empty table before the first commit."""
-        commit = self._latest_commit()
+        commit = self.last_commit()
         if commit is None:
-            return self.spark.createDataFrame([], self.schema)
+            return self.empty()
         return self.spark.read.schema(self.schema).parquet(path_join(self.root, commit["version"]))
 
-    def commit(self, df: DataFrame, batch_id: int) -> None:
-        """Write ``df`` as the new version and record it under ``batch_id``."""
-        version = f"v-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        df.select(*[f.name for f in self.schema.fields]).write.parquet(path_join(self.root, version))
-        record = self.spark.createDataFrame(
-            [(version, int(batch_id), f"{time.time_ns():020d}")], _COMMIT_SCHEMA)
+    def commit(self, df: DataFrame, batch_id: int, stream: str = "") -> None:
+        """Write ``df`` as the new version and record it under ``stream`` and ``batch_id``."""
+        last = self.last_commit()
+        number = 0 if last is None else last["number"] + 1
+        version = f"v-{number:012d}-{uuid.uuid4().hex[:8]}"
+        df.select(*self.schema.fieldNames()).write.parquet(path_join(self.root, version))
+        record = self.spark.createDataFrame([(version, number, stream, int(batch_id))], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(self._commits)

@@ -12,9 +12,10 @@ from tidewater.operators.keyed import pick_per_key
 from tidewater.plans import cities, models
 from tidewater.plans.users import ARRIVAL, QUARANTINE_SCHEMA, USER_VERDICTS_CTE
 from tidewater.session import checkpointed, new_run_dir, path_join
+from tidewater.sinks.batches import BatchTable
 from tidewater.sinks.versioned import VersionedTable
 from tidewater.sources.tables import Tables
-from tidewater.streaming.runner import apply_once, file_stream, run_available
+from tidewater.streaming.runner import apply_once, batch_folder, file_stream, run_available
 
 DISEASE_COUNT_SCHEMA = StructType([
     StructField("disease_id", LongType()),
@@ -91,29 +92,29 @@ def run_disease_counts_streaming(spark: SparkSession, tables_dir: str) -> DataFr
 
 # ------------------------------------------------------------------ run gates
 
-def merge_run_labels(threshold: float = 0.5):
-    """Merge function OR-ing each run's pass flag: once accurate, always accurate."""
-    def merge(current: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
-        flags = batch.groupBy("run_id").agg(
-            F.max(models.passes(F.col("accuracy"), threshold)).alias("passed"))
-        return current.unionByName(flags).groupBy("run_id").agg(F.max("passed").alias("passed"))
-    return merge
+def any_passed(flags: DataFrame) -> DataFrame:
+    """Once accurate, a run is always accurate."""
+    return flags.groupBy("run_id").agg(F.max("passed").alias("passed"))
 
 
-def labels_of(table: VersionedTable) -> DataFrame:
+def labels_of(table: BatchTable) -> DataFrame:
     return table.read().select(
         "run_id", F.when(F.col("passed"), models.ACCURATE).otherwise(models.INACCURATE).alias("label"))
 
 
 def stream_run_labels(spark: SparkSession, source: str, table_root: str, checkpoint: str,
                       threshold: float = 0.5,
-                      max_files_per_trigger: int | None = None) -> VersionedTable:
-    """Fold the scores in the files under ``source`` into per-run pass flags
-    kept at ``table_root`` (read them with :func:`labels_of`)."""
-    table = VersionedTable(spark, table_root, RUN_LABEL_SCHEMA)
+                      max_files_per_trigger: int | None = None) -> BatchTable:
+    """Add the pass flags of the runs in the files under ``source`` to the
+    table at ``table_root`` (read them with :func:`labels_of`)."""
+    table = BatchTable(spark, table_root, RUN_LABEL_SCHEMA, any_passed)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        flags = batch.select("run_id", models.passes(F.col("accuracy"), threshold).alias("passed"))
+        table.write(any_passed(flags), batch_folder(batch, batch_id))
+
     schema = StructType([StructField("run_id", LongType()), StructField("accuracy", DoubleType())])
-    stream = file_stream(spark, source, schema, max_files_per_trigger)
-    table.rows_read = run_available(stream, apply_once(table, merge_run_labels(threshold)), checkpoint)
+    table.rows_read = run_available(file_stream(spark, source, schema, max_files_per_trigger), apply, checkpoint)
     return table
 
 
@@ -126,24 +127,21 @@ def run_gate_runs_streaming(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ city snapshot
 
-def merge_city_snapshot(current: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Latest observation per (country, city) across the snapshot and the batch."""
-    updates = cities.city_observations(batch)
-    return cities.latest_per_city(current.unionByName(updates.select(*cities.SNAPSHOT_SCHEMA.fieldNames())))
+def stream_city_snapshot(spark: SparkSession, source: str, table_root: str, checkpoint: str,
+                         max_files_per_trigger: int | None = None) -> BatchTable:
+    """Add the latest observation per (country, city) of the responses in the
+    files under ``source`` to the table at ``table_root``."""
+    table = BatchTable(spark, table_root, cities.SNAPSHOT_SCHEMA, cities.latest_per_city)
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        table.write(cities.latest_per_city(cities.city_observations(batch)), batch_folder(batch, batch_id))
 
-def stream_city_snapshot(spark: SparkSession, source: str, table_root: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None) -> VersionedTable:
-    """Fold the city responses in the files under ``source`` into the latest
-    observation per (country, city), kept at ``table_root``."""
-    table = VersionedTable(spark, table_root, cities.SNAPSHOT_SCHEMA)
     schema = StructType([
         StructField("request_id", LongType()), StructField("ingest_date", DateType()),
         StructField("fetched_at", TimestampType()),
         StructField("params", MapType(StringType(), StringType())),
         StructField("status", IntegerType()), StructField("body", StringType())])
-    stream = file_stream(spark, source, schema, max_files_per_trigger)
-    table.rows_read = run_available(stream, apply_once(table, merge_city_snapshot), checkpoint)
+    table.rows_read = run_available(file_stream(spark, source, schema, max_files_per_trigger), apply, checkpoint)
     return table
 
 
@@ -169,18 +167,9 @@ def land_by_ingest_date(responses: DataFrame, landing: str, num_partitions: int
      .write.mode("append").partitionBy("ingest_date").parquet(landing))
 
 
-def merge_first_users(quarantine_root: str):
-    """Merge function keeping, per email, the earliest accepted response in
-    arrival order across the table and the batch; rejected responses of the
-    batch are written to the quarantine folder of that batch."""
-    def merge(current: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
-        env = checkpointed(user_envelopes(batch, keep_body=True))
-        rejected = env.where(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.fieldNames())
-        rejected.write.mode("overwrite").parquet(path_join(quarantine_root, f"batch={batch_id}"))
-        acc = accepted_users(env).select(*USER_STATE_SCHEMA.fieldNames())
-        both = current.unionByName(acc)
-        return pick_per_key(both, ["email"], ARRIVAL, USER_STATE_SCHEMA.fieldNames())
-    return merge
+def first_users(accepted: DataFrame) -> DataFrame:
+    """Per email the earliest accepted response in arrival order."""
+    return pick_per_key(accepted, ["email"], ARRIVAL, USER_STATE_SCHEMA.fieldNames())
 
 
 RESPONSE_SCHEMA = StructType([
@@ -190,12 +179,21 @@ RESPONSE_SCHEMA = StructType([
 
 
 def stream_users_catchup(spark: SparkSession, landing: str, table_root: str, quarantine_root: str,
-                         checkpoint: str, max_files_per_trigger: int | None = None) -> VersionedTable:
+                         checkpoint: str, max_files_per_trigger: int | None = None) -> BatchTable:
     """Ingest date folders under ``landing`` into the users table, keeping the
-    earliest accepted response per email."""
-    table = VersionedTable(spark, table_root, USER_STATE_SCHEMA)
+    earliest accepted response per email. Rejected responses of each batch go
+    to a folder of their own under ``quarantine_root``."""
+    table = BatchTable(spark, table_root, USER_STATE_SCHEMA, first_users)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        folder = batch_folder(batch, batch_id)
+        env = checkpointed(user_envelopes(batch, keep_body=True))
+        rejected = env.where(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.fieldNames())
+        rejected.write.mode("overwrite").parquet(path_join(quarantine_root, folder))
+        table.write(first_users(accepted_users(env)), folder)
+
     stream = file_stream(spark, landing, RESPONSE_SCHEMA, max_files_per_trigger)
-    table.rows_read = run_available(stream, apply_once(table, merge_first_users(quarantine_root)), checkpoint)
+    table.rows_read = run_available(stream, apply, checkpoint)
     return table
 
 

@@ -22,14 +22,31 @@ def file_stream(spark: SparkSession, path: str, schema: StructType,
     return reader.parquet(path)
 
 
+def stream_id(batch: DataFrame) -> str:
+    """Id of the stream a micro-batch belongs to; it lasts as long as the checkpoint."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
+
+
+def batch_folder(batch: DataFrame, batch_id: int) -> str:
+    """The folder, below a table's own, for what one micro-batch writes."""
+    return f"stream={stream_id(batch)}/batch={batch_id}"
+
+
 def apply_once(table: VersionedTable, merge: Callable[[DataFrame, DataFrame, int], DataFrame]):
     """A ``foreachBatch`` function committing ``merge(current, batch, batch_id)``
-    once per batch id; a replayed batch id is skipped."""
+    once per batch id; a replayed batch id is skipped.
+
+    A stream with a new checkpoint reads its source from the start, so its
+    first batch meets an empty table.
+    """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        last = table.last_batch_id()
-        if last is not None and batch_id <= last:
+        stream = stream_id(batch)
+        last = table.last_commit()
+        continued = last is not None and last["stream"] == stream
+        if continued and batch_id <= last["batch_id"]:
             return
-        table.commit(merge(table.read(), batch, batch_id), batch_id)
+        current = table.read() if continued else table.empty()
+        table.commit(merge(current, batch, batch_id), batch_id, stream)
     return apply
 
 
