@@ -287,3 +287,11 @@ def test_caller_query_over_tables_feeds_documents(spark, small_dir):
     assert docs and all(json.loads(d["doc"])["sex"] == "F" for d in docs)
     want = t.patient.where("sex = 'F'").count()
     assert len(docs) == want and len({d["doc_id"] for d in docs}) == want
+
+
+def test_one_column_csv_keeps_all_rows_or_fails(spark, tmp_out):
+    whole = spark.createDataFrame([("a",), ("",), (" b",)], "s string")
+    write_csv(whole, f"{tmp_out}/whole", headers={"s": "Letter"})
+    assert sorted(r.s for r in read_csv(spark, f"{tmp_out}/whole", whole.schema).collect()) == ["", " b", "a"]
+    with pytest.raises(Exception, match="the only column"):
+        write_csv(whole.union(spark.createDataFrame([(None,)], whole.schema)), f"{tmp_out}/null")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidewater.sources.files import CSV_OPTIONS, TIMESTAMP_FORMAT
 
@@ -14,11 +15,17 @@ def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",",
     ``headers`` renames columns for the header row only (e.g. to
     "Name of Disease"). NULL is written as an unquoted empty field, the empty
     string as ``""``, blanks are kept and quotes doubled, so
-    :func:`tidewater.sources.files.read_csv` restores every value.
+    :func:`tidewater.sources.files.read_csv` restores every value. Where there
+    is only one column, a NULL would be a blank line, which readers skip, so
+    such a row fails the write.
     """
     out = df
+    if len(df.columns) == 1:
+        name = df.columns[0]
+        out = df.select(F.coalesce(F.col(f"`{name}`"), F.raise_error(F.lit(
+            f"NULL in {name}, the only column of a delimited file; add a key column"))).alias(name))
     if headers:
-        out = df.withColumnsRenamed(headers)
+        out = out.withColumnsRenamed(headers)
     (out.write.mode(mode)
      .options(**CSV_OPTIONS)
      .option("header", str(header).lower())
