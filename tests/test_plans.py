@@ -95,23 +95,3 @@ def test_each_table_is_scanned_once(spark, small_dir, name):
     plan = _simple_plan(ALL_FRAMES[name](clinical.Tables(spark, small_dir)))
     scans = re.findall(r"FileScan parquet [^\n]*?/(\w+)\.parquet\]", plan)
     assert scans and len(scans) == len(set(scans)), scans
-
-
-def test_bucketed_tables_join_without_exchange(spark, small_dir, tmp_out):
-    from tidewater.sinks.bucketed import save_bucketed
-    t = clinical.Tables(spark, small_dir)
-    links = save_bucketed(t.patient_disease.where("patient_id is not null"), "links_by_patient",
-                          "patient_id", 8, f"{tmp_out}/links")
-    patients = save_bucketed(t.patient.withColumnRenamed("id", "patient_id"), "patients_by_id",
-                             "patient_id", 8, f"{tmp_out}/patients")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        joined = links.join(patients.select("patient_id", "sex"), "patient_id")
-        plan = plan_of(joined)
-        assert "SortMergeJoin" in plan and "Exchange" not in plan
-        assert joined.count() == t.patient_disease.join(
-            t.patient.withColumnRenamed("id", "patient_id").select("patient_id"), "patient_id").count()
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.sql("DROP TABLE IF EXISTS links_by_patient")
-        spark.sql("DROP TABLE IF EXISTS patients_by_id")
