@@ -110,10 +110,12 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per term the toxic and the clean documents that hold it; term 0 counts documents."""
+    """Per term the toxic and the clean documents that hold it; term 0 counts documents.
+
+    Every slice of texts gives counts of its own, so no more than a slice's terms are held.
+    """
     for batch in batches:
         label = batch.column("label").to_numpy()
-        found = {0: [], 1: []}
         for row, end, words in words_of(batch.column("text")):
             terms = np.concatenate(terms_of(words))
             doc = np.tile(np.repeat(np.arange(row, end), np.diff(words.first)), len(BEGINNINGS) + 1)
@@ -121,16 +123,14 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             terms, doc = terms[order], doc[order]
             new = np.concatenate([[True], (np.diff(doc) != 0) | (terms[1:] != terms[:-1])])[:len(terms)]
             new &= terms != 0
-            for kind in found:
-                found[kind].append(terms[new & (label[doc] == kind)])
-        for kind, parts in found.items():
-            term, count = np.unique(np.concatenate([*parts, np.zeros(0, np.uint64)]), return_counts=True)
-            term = np.append(term, np.uint64(0)).view(np.int64)
-            count = np.append(count, (label == kind).sum())
-            none = np.zeros(len(term), np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(term), pa.array(count if kind else none), pa.array(none if kind else count)],
-                ["term", "toxic", "clean"])
+            for kind in (0, 1):
+                term, count = np.unique(terms[new & (label[doc] == kind)], return_counts=True)
+                term = np.append(term, np.uint64(0)).view(np.int64)
+                count = np.append(count, (label[row:end] == kind).sum())
+                none = np.zeros(len(term), np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(term), pa.array(count if kind else none), pa.array(none if kind else count)],
+                    ["term", "toxic", "clean"])
 
 
 def log_odds(toxic: Column, clean: Column, toxic_docs: int, clean_docs: int, prior: float) -> tuple[Column, Column]:
