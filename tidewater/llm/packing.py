@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,11 +86,11 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int = CAPACITY, tai
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(shared.value).encode
         for batch in batches:
-            doc_ids, texts = batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()
-            ends = np.cumsum([len(t) for t in texts]) // _SLICE_CHARS
+            doc_ids, texts = batch.column("doc_id").to_pylist(), batch.column("text")
+            ends = np.cumsum(pc.utf8_length(texts).to_numpy(), dtype=np.int64) // _SLICE_CHARS
             rows = []
             for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends)) + 1):
-                ids, bounds = encode([texts[i] for i in part])
+                ids, bounds = encode(texts.take(pa.array(part)).to_pylist())
                 for i, first, last in zip(part, bounds, bounds[1:]):
                     own = np.append(ids[first:last], np.uint32(end_id)).astype("<u4")
                     begin = cuts(len(own), capacity, tail_piece)
