@@ -19,6 +19,17 @@ def about(rows: DataFrame, limit: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(_STEPS)) < share)
 
 
+def sampled_rows(rows: DataFrame, limit: int) -> DataFrame:
+    """About ``limit`` rows (all, if fewer), each drawn on its own.
+
+    The hash takes in the row's number, so rows that share an id or a text, or
+    have none, are sampled like any others.
+    """
+    share = _STEPS * limit // max(rows.count(), 1)
+    numbered = rows.withColumn("_row", F.monotonically_increasing_id())
+    return numbered.where(F.pmod(F.xxhash64("_row"), F.lit(_STEPS)) < share).drop("_row")
+
+
 def labelled_sample(texts: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` of about ``limit`` labelled documents.
 

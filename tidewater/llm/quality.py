@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.labels import about, fold, labelled_sample
+from tidewater.llm.labels import fold, labelled_sample, sampled_rows
 from tidewater.llm.tables import texts_of
 from tidewater.llm.words import Words, text_buffers
 from tidewater.sources.tables import Tables
@@ -99,17 +99,23 @@ def fit_nonnegative(positive: np.ndarray, unlabelled: np.ndarray, prior: float,
     return weights
 
 
-def class_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
-    """Upper estimate of the share of positives among unlabelled scores.
+def prior_cuts(positive: np.ndarray) -> np.ndarray:
+    """Ascending scores at which the positives and all documents are compared."""
+    return np.unique(np.quantile(positive, np.linspace(0, 0.9, 91)))
+
+
+def class_prior(positive: np.ndarray, cuts: np.ndarray, counts: np.ndarray) -> float:
+    """Upper estimate of the share of positives among all documents.
+
+    ``counts[i]`` documents score at least ``cuts[i - 1]`` and less than ``cuts[i]``.
 
     Among the texts above any threshold at most all are positive, so that share
     of the unlabelled over that of the positives bounds the prior; the lowest
     bound counts, each raised by its sampling error.
     """
-    cuts = np.quantile(positive, np.linspace(0, 0.9, 91))
     p = np.array([(positive >= c).mean() for c in cuts])
-    u = np.array([(unlabelled >= c).mean() for c in cuts])
-    error = np.sqrt(np.log(40) / 2) * (1 / np.sqrt(len(unlabelled)) + 1 / np.sqrt(len(positive)))
+    u = counts[::-1].cumsum()[::-1][1:] / counts.sum()
+    error = np.sqrt(np.log(40) / 2) * (1 / np.sqrt(counts.sum()) + 1 / np.sqrt(len(positive)))
     best = np.argmin((u + error) / p)
     return float(np.clip(u[best] / p[best], 0.01, 0.99))
 
@@ -124,20 +130,41 @@ def _collect_features(texts: DataFrame) -> np.ndarray:
     return np.stack(rows.to_list()) if len(rows) else np.zeros((0, N_FEATURES))
 
 
+def count_scores(texts: DataFrame, model: QualityModel, cuts: np.ndarray) -> np.ndarray:
+    """How many of all ``texts`` score below the first cut, between each two, and from the last on."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(len(cuts) + 1, np.int64)
+        for batch in batches:
+            scores = model.design(text_features(batch.column("text"))) @ model.weights
+            counts += np.bincount(np.searchsorted(cuts, scores, "right"), minlength=len(counts))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(counts))), pa.array(counts)], ["part", "n"])
+    counts = np.zeros(len(cuts) + 1, np.int64)
+    parts = texts.select("text").mapInArrow(scan, "part long, n long").groupBy("part").agg(F.sum("n").alias("n"))
+    for row in parts.collect():
+        counts[row.part] = row.n
+    return counts
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> QualityModel:
     """Learn from about ``sample_docs`` good documents and as many unlabelled ones.
 
     Of ``labels`` only rows with ``quality`` 1 are used. The unlabelled sample
-    is drawn from all documents. Without a good example every text scores 0.5.
+    is drawn from all documents, whether they have an id or not; the share of
+    good text is estimated over every document. Without a good example every
+    text scores 0.5.
     """
     texts = texts_of(docs)
-    positive = _collect_features(labelled_sample(texts, labels.where("quality = 1"), "quality", sample_docs))
-    unlabelled = _collect_features(about(texts, sample_docs))
+    good = labelled_sample(texts, labels.where("quality = 1"), "quality", sample_docs)
+    # A labelled id may stand for many rows.
+    positive = _collect_features(sampled_rows(good, sample_docs))
+    unlabelled = _collect_features(sampled_rows(texts, sample_docs))
     if not len(positive) or not len(unlabelled):
         return QualityModel(np.zeros(N_FEATURES), np.ones(N_FEATURES), np.zeros(2 * N_FEATURES + 1), 0.5)
     model = QualityModel(positive.mean(0), positive.std(0) + 0.02, np.zeros(2 * N_FEATURES + 1), 0.5)
     p, u = model.design(positive), model.design(unlabelled)
-    model.prior = class_prior(p @ (first := fit_nonnegative(p, u, 0.5)), u @ first)
+    model.weights = fit_nonnegative(p, u, model.prior)
+    cuts = prior_cuts(known := p @ model.weights)
+    model.prior = class_prior(known, cuts, count_scores(texts, model, cuts))
     model.weights = fit_nonnegative(p, u, model.prior)
     return model
 
