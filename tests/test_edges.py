@@ -348,7 +348,7 @@ def test_quantiles_within_one_percent_of_rank(spark, small_dir):
         for p, v in ((0.5, r["p50"]), (0.9, r["p90"])):
             target = math.ceil(p * n)
             ranks = [i + 1 for i, x in enumerate(xs) if x == v]
-            assert any(abs(k - target) <= max(1, 0.01 * n) for k in ranks)
+            assert any(abs(k - target) <= 0.01 * n for k in ranks)
 
 
 def test_index_documents_have_stable_ids_and_listed_columns(spark, small_dir, tmp_out):

@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.plans import cities, clinical, users
+from tidewater.plans import cities, clinical, comorbidity, country_profile, links, users
 
 from tests.helpers import assert_same_rows, duck
 
@@ -20,6 +20,9 @@ JOBS = [
     (clinical.run_top_diseases_by_sex, clinical.TOP_DISEASES_BY_SEX_SQL),
     (users.run_first_response_per_email, users.FIRST_RESPONSE_PER_EMAIL_SQL),
     (cities.run_city_latest_snapshot, cities.CITY_LATEST_SNAPSHOT_SQL),
+    (links.run_diagnosis_links_load, links.DIAGNOSIS_LINKS_LOAD_SQL),
+    (comorbidity.run_disease_comorbidity, comorbidity.DISEASE_COMORBIDITY_SQL),
+    (country_profile.run_country_profile, country_profile.COUNTRY_PROFILE_SQL),
 ]
 
 
@@ -39,7 +42,8 @@ def skewed_dir(spark, small_dir, tmp_path_factory):
     nulls = links.select(F.lit(None).cast("bigint").alias("patient_id"), "disease_id", "diagnosed_on",
                          "recorded_at", "source")
     links.unionByName(hot).unionByName(nulls).write.parquet(os.path.join(out, "patient_disease.parquet"))
-    for name in ["patient", "disease", "country_info", "user_responses", "city_responses"]:
+    for name in ["patient", "disease", "country_info", "user_responses", "city_responses",
+                 "user_accounts"]:
         t.read(name).write.parquet(os.path.join(out, f"{name}.parquet"))
     return out
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.literals import (ROW_WRAPPER_PREFIX, ROW_WRAPPER_SUFFIX, decode_array_literal,
                                           encode_array_literal, python_literal_to_json, strip_wrapper)
 from tidewater.functions.records import flatten_columns, row_json
+from tidewater.plans import listings
 from tidewater.plans.records import parse_python_records, unwrap_payloads
 from tidewater.sinks.files import write_csv, write_json_lines
 from tidewater.sinks.versioned import VersionedTable
@@ -184,7 +185,7 @@ def test_fetch_and_land_jobs_parse_like_landed_tables(spark, tmp_out):
     landed = http.fetch_users(spark, FakeUserApi, 5, f"{tmp_out}/users", partitions=2)
     env = user_envelopes(landed).collect()
     assert len(env) == 9 and all(r.reason is None and r.username == "007" for r in env)
-    cities = http.fetch_cities(spark, FakeCityApi, "PT", f"{tmp_out}/cities")
+    cities = listings.fetch_cities(spark, FakeCityApi, "PT", f"{tmp_out}/cities")
     rows = city_elements(city_envelopes(cities)).collect()
     assert sorted(r.city for r in rows) == ["c1-0", "c1-1", "c2-0", "c2-1", "c3-0", "c3-1"]
 

@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.contracts import first_violation
 
-# A valid JSON text is an object when its first non-blank character is "{".
-_OBJECT_START = r"^[ \t\r\n]*\{"
-
 # Target column, and its path inside the first result of a user response.
 USER_FIELDS = [
     ("first_name", "name.first"),
@@ -51,6 +48,11 @@ def _whole(doc: Column) -> Column:
     return F.coalesce(last == _MARKER, F.lit(False)) & F.try_variant_get(doc, "$[2]", "variant").isNull()
 
 
+def _is_object(doc: Column) -> Column:
+    """Whether the body is a JSON object; only asked where it has no results, which needs one."""
+    return F.schema_of_variant(F.try_variant_get(doc, "$[0]", "variant")).startswith("OBJECT")
+
+
 def _accept_repeated_keys(responses: DataFrame) -> DataFrame:
     """JSON allows an object to repeat a key; Spark's VARIANT does so on request."""
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
@@ -60,17 +62,23 @@ def _accept_repeated_keys(responses: DataFrame) -> DataFrame:
 def exact_integer(value: Column, path: str) -> Column:
     """An integer field of a VARIANT as DECIMAL(38,0); NULL for any other value.
 
-    Fractions and booleans are no integers, and integers beyond 64 bits keep
-    their value.
+    Fractions and booleans are no integers. Integers beyond 64 bits keep their
+    value; those with more than 38 digits become the largest number of 38
+    digits, with their sign, so that range checks see them.
     """
     text = F.try_variant_get(value, path, "string")
-    return F.when(text.rlike(r"^[+-]?[0-9]{1,38}$"), text.cast("decimal(38,0)"))
+    digits = F.char_length(F.regexp_replace(text, "^[+-]?0*", ""))
+    # The parser turns long integers into floating-point numbers, which have no fraction at that size.
+    size = F.try_variant_get(value, path, "double")
+    most = lambda sign: F.lit(sign + "9" * 38).cast("decimal(38,0)")
+    return (F.when(text.rlike(r"^[+-]?[0-9]+$") & (digits <= 38), text.cast("decimal(38,0)"))
+            .when(size >= 1e38, most("")).when(size <= -1e38, most("-")))
 
 
 def _envelope_rules(body: Column, doc: Column, results: Column, results_array: Column):
     return [
         ("null_body", body.isNull()),
-        ("invalid_json", ~_whole(doc) | ~body.rlike(_OBJECT_START)),
+        ("invalid_json", ~_whole(doc) | (results.isNull() & ~_is_object(doc))),
         ("no_results", results.isNull()),
         ("null_results", F.is_variant_null(results) | results_array.isNull()),
     ]
@@ -81,8 +89,9 @@ def city_envelopes(responses: DataFrame, keep_results: bool = True,
     """Classify city responses.
 
     Columns: request_id, ingest_date, fetched_at, requested_country, reason
-    (NULL when accepted), n_results, and ``results`` (the array of element
-    variants of accepted responses) when ``keep_results``. Accepted means the
+    (NULL when accepted) and n_results. With ``keep_results`` also ``results``
+    (the array of element variants of accepted responses), ``params`` and
+    ``n_found``, the listing's size as the response states it. Accepted means the
     body is a JSON object whose ``results`` key holds an array; an empty array
     is accepted. ``parse`` replaces :func:`parse_body` for responses
     that need unwrapping first.
@@ -97,7 +106,7 @@ def city_envelopes(responses: DataFrame, keep_results: bool = True,
     results_array = F.try_variant_get(doc, "$[0].results", "array<variant>")
     parsed = _accept_repeated_keys(responses).select(
         "request_id", "ingest_date", "fetched_at",
-        F.col("params").getItem("country").alias("requested_country"),
+        F.col("params").getItem("country").alias("requested_country"), "params",
         "body", parse(F.col("body")).alias("__doc"))
     reason = first_violation(_envelope_rules(F.col("body"), doc, results, results_array))
     cols = [
@@ -106,7 +115,9 @@ def city_envelopes(responses: DataFrame, keep_results: bool = True,
         F.when(reason.isNull(), F.size(results_array)).cast("int").alias("n_results"),
     ]
     if keep_results:
-        return parsed.select(*cols, F.when(reason.isNull(), results_array).alias("results"))
+        found = exact_integer(doc, "$[0].meta.found").try_cast("bigint")
+        return parsed.select(*cols, "params", F.when(reason.isNull(), found).alias("n_found"),
+                             F.when(reason.isNull(), results_array).alias("results"))
     return parsed.select(*cols).distinct()
 
 

@@ -13,7 +13,7 @@ country and count are required.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
@@ -27,7 +27,7 @@ from tidewater.operators.dense_ids import with_dense_id
 from tidewater.operators.keyed import pick_per_key
 from tidewater.session import checkpointed, new_run_dir, path_join
 from tidewater.sinks.files import write_csv
-from tidewater.sinks.search import index_documents
+from tidewater.sinks.search import escaped_id, index_documents, read_bulk
 from tidewater.sinks.versioned import VersionedTable
 from tidewater.sources.files import read_csv
 from tidewater.sources.tables import Tables
@@ -400,13 +400,13 @@ def run_city_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read().select(*SNAPSHOT_COLUMNS)
 
 
-def snapshot_documents(snapshot: DataFrame, index: str = "air_quality") -> DataFrame:
-    """Search documents of the snapshot: id ``country/city``, compact JSON body."""
+def snapshot_documents(snapshot: DataFrame, index: str = "air_quality", doc_id: Column | None = None) -> DataFrame:
+    """Search documents of the snapshot: compact JSON body, id ``country/city`` unless another is given."""
     doc = row_json(F.col("city"), F.col("country"), F.col("count"), F.col("parameters"),
                    iso_utc(F.col("fetched_at")).alias("fetched_at"))
     return snapshot.select(F.lit(index).alias("index"),
-                           F.concat_ws("/", F.col("country"), F.col("city")).alias("doc_id"),
-                           doc.alias("doc"))
+                           (F.concat_ws("/", F.col("country"), F.col("city")) if doc_id is None else doc_id)
+                           .alias("doc_id"), doc.alias("doc"))
 
 
 def run_index_city_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -417,6 +417,29 @@ def run_index_city_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs
 
 
+INDEX_CITY_SNAPSHOTS_BULK_SQL = CITY_ELEMENTS_CTE + """
+, d AS (SELECT replace(replace(country, '%', '%25'), '/', '%2F') || '/' || city AS doc_id,
+               CAST(to_json(city) AS VARCHAR) AS city, CAST(to_json(country) AS VARCHAR) AS country,
+               coalesce(CAST(count AS VARCHAR), 'null') AS count,
+               coalesce(CAST(to_json(parameters) AS VARCHAR), 'null') AS parameters,
+               strftime(fetched_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%fZ') AS fetched_at
+        FROM latest)
+SELECT doc_id, '{"index":{"_index":"air_quality","_id":' || CAST(to_json(doc_id) AS VARCHAR) || '}}' AS action,
+       '{"city":' || city || ',"country":' || country || ',"count":' || count || ',"parameters":' || parameters
+       || ',"fetched_at":"' || fetched_at || '"}' AS doc
+FROM d
+"""
+
+
+def run_index_city_snapshots_bulk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the snapshot as a bulk file whose ids no two cities share, and read it back."""
+    out = new_run_dir(spark, "index_city_snapshots_bulk")
+    docs = snapshot_documents(city_latest_snapshot(Tables(spark, tables_dir).city_responses),
+                              doc_id=escaped_id(F.col("country"), F.col("city")))
+    index_documents(docs, bulk_path=out)
+    return read_bulk(spark, out)
+
+
 # ------------------------------------------------------------------ coverage and checks
 
 def city_parameter_coverage(responses: DataFrame) -> DataFrame:

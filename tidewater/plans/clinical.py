@@ -6,7 +6,7 @@ Tables: ``patient_disease`` (links, the large and skewed table), ``patient``
 Scale notes: links are aggregated before they meet a dimension wherever the
 result allows, so joins see one row per key instead of one per link; a hot
 disease is reduced by partial aggregation; NULL join keys bypass shuffle
-joins; fixed-size references are broadcast behind a row-count check.
+joins; Spark broadcasts the fixed-size references by their measured size.
 """
 
 from __future__ import annotations

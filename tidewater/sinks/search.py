@@ -13,7 +13,7 @@ import json
 import urllib.request
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampType
 
@@ -80,6 +80,33 @@ def index_documents(docs: DataFrame, client: Callable[[Batch], None] | None = No
     return docs
 
 
+def escaped_id(*parts: F.Column) -> F.Column:
+    """Parts joined by ``/`` so that different parts never give the same id.
+
+    In all but the last one ``%`` and ``/`` become ``%25`` and ``%2F``.
+    """
+    escape = lambda part: F.replace(F.replace(part, F.lit("%"), F.lit("%25")), F.lit("/"), F.lit("%2F"))
+    return F.concat_ws("/", *map(escape, parts[:-1]), parts[-1])
+
+
+_ACTION_START = '{"index":'
+
+
+def read_bulk(spark: SparkSession, path: str) -> DataFrame:
+    """The documents of a bulk file: ``doc_id`` and its two lines, ``action`` and ``doc``.
+
+    A record ends where a line begins with an index action, so both lines of a
+    document stay together however the file is split.
+    """
+    records = spark.read.option("lineSep", "\n" + _ACTION_START).text(path)
+    whole = F.when(F.startswith("value", F.lit(_ACTION_START)), F.col("value")).otherwise(
+        F.concat(F.lit(_ACTION_START), "value"))
+    lines = records.select(F.split(whole, "\n").alias("lines"))
+    action = F.col("lines")[0]
+    return lines.select(F.get_json_object(action, "$.index._id").alias("doc_id"), action.alias("action"),
+                        F.col("lines")[1].alias("doc"))
+
+
 class HttpBulkClient:
     """Posts batches to a search engine's ``_bulk`` endpoint (index action per
     document, so an existing id is replaced). Picklable for use on executors."""

@@ -11,7 +11,6 @@ call because parsing reads the landed copy.
 from __future__ import annotations
 
 import datetime as dt
-import json
 import time
 import urllib.error
 import urllib.parse
@@ -31,8 +30,9 @@ Client = Callable[[dict], tuple[int, str | None]]
 class HttpJsonClient:
     """GET ``base_url/endpoint`` with query parameters; returns (status, body).
 
-    Transport errors give status 0 (after ``retries`` further attempts) and
-    a NULL body; HTTP errors keep their status and body text.
+    Transport errors, too many requests (429) and server errors (500 and above)
+    are tried again up to ``retries`` times. Then a transport error gives status
+    0 and a NULL body; HTTP errors keep their status and body text.
     """
 
     def __init__(self, base_url: str, endpoint: str = "", timeout: float = 30.0, retries: int = 2,
@@ -50,12 +50,14 @@ class HttpJsonClient:
                 with urllib.request.urlopen(url, timeout=self.timeout) as resp:
                     return resp.status, resp.read().decode("utf-8")
             except urllib.error.HTTPError as err:
-                return err.code, err.read().decode("utf-8", errors="replace")
+                answer = err.code, err.read().decode("utf-8", errors="replace")
+                if err.code != 429 and err.code < 500:
+                    return answer
             except (urllib.error.URLError, TimeoutError):
-                if attempt == self.retries:
-                    return 0, None
+                answer = 0, None
+            if attempt < self.retries:
                 time.sleep(self.backoff * (2 ** attempt))
-        return 0, None
+        return answer
 
 
 def new_request_ids() -> int:
@@ -99,41 +101,6 @@ def fetch_responses(requests: DataFrame, client_factory: Callable[[], Client],
     return requests.select("request_id", "params").mapInPandas(call, RESPONSE_DDL)
 
 
-def _has_results(status: int, body: str | None) -> bool:
-    try:
-        return status == 200 and bool(json.loads(body or "null")["results"])
-    except (ValueError, TypeError, KeyError):
-        return False
-
-
-def fetch_all_pages(requests: DataFrame, client_factory: Callable[[], Client],
-                    ingest_date: dt.date | None = None) -> DataFrame:
-    """Call a listing page by page until one has no results, for each request row.
-
-    Pages of a listing can only be read in turn, so a listing is one task's
-    work; several listings run side by side. Page ``p`` has the request's id
-    plus ``p - 1``. The last, empty or failed, response is landed as well.
-    """
-    day = ingest_date or dt.datetime.now(dt.timezone.utc).date()
-
-    def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        client = client_factory()
-        for pdf in batches:
-            for first_id, params in zip(pdf["request_id"], pdf["params"]):
-                page, more = 0, True
-                while more:
-                    page += 1
-                    p = {**dict(params), "page": str(page)}
-                    status, body = client(p)
-                    more = _has_results(status, body)
-                    yield pd.DataFrame({
-                        "request_id": [int(first_id) + page - 1], "ingest_date": [day],
-                        "fetched_at": [pd.Timestamp.now(tz="UTC")], "params": [p], "status": [int(status)],
-                        "body": [body]})
-
-    return requests.select("request_id", "params").mapInPandas(call, RESPONSE_DDL)
-
-
 def land_responses(responses: DataFrame, landing: str) -> None:
     """Append fetched responses under ``landing``, one folder per ingest date."""
     responses.write.mode("append").partitionBy("ingest_date").parquet(landing)
@@ -150,12 +117,3 @@ def fetch_users(spark: SparkSession, client_factory: Callable[[], Client], n: in
     requests = repeated_requests(spark, n, new_request_ids(), partitions=partitions)
     land_responses(fetch_responses(requests, client_factory, ingest_date), landing)
     return spark.read.parquet(landing)
-
-
-def fetch_cities(spark: SparkSession, client_factory: Callable[[], Client], country: str, landing: str,
-                 limit: int = 100, ingest_date: dt.date | None = None) -> DataFrame:
-    """Call the city API for every page of one country and land the responses."""
-    listing = spark.createDataFrame([(new_request_ids(), {"country": country, "limit": str(limit)})],
-                                    "request_id long, params map<string,string>")
-    land_responses(fetch_all_pages(listing, client_factory, ingest_date), landing)
-    return spark.read.parquet(landing)
