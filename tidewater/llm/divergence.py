@@ -31,7 +31,7 @@ TOP_TERMS = 50
 TILE = 8
 BLOCK_SOURCES = 256
 BLOCK_TERMS = 4096
-_HELD_TERMS = 200_000
+_HELD_TERMS = 500_000
 _PIECE_BYTES = 1 << 20
 
 # Letters are ASCII letters and all non-ASCII characters; A-Z count as a-z, anything else separates.

@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.spans import digest, joined, kinds, overlaps_none, spans
+from tidewater.llm.spans import digest, exploded, joined, kinds, spans
 from tidewater.llm.tables import saved, texts_of
 from tidewater.sources.tables import Tables
 
@@ -158,12 +158,9 @@ def find_personal_data(docs: DataFrame, precision: float = PRECISION) -> DataFra
     scanned = saved(texts_of(docs).select("doc_id", kinds(base_spans(text)).alias("base"),
                                           proposals(text).alias("proposed"))
                     .withColumn("row", F.monotonically_increasing_id()), "personal-data")
-    candidates = with_features(
-        scanned.select("row", F.pmod(F.xxhash64("doc_id", "proposed"), F.lit(2)).cast("int").alias("half"), "base",
-                       F.explode("proposed").alias("candidate"))
-        .select("row", "half", "candidate.*",
-                F.when(~overlaps_none(F.col("candidate"), F.col("base")), 1.0)
-                .when(fails_check(F.col("candidate")), 0.0).alias("label")))
+    candidates = with_features(exploded(scanned, "proposed").select(
+        "*", F.pmod(F.xxhash64("row"), F.lit(2)).cast("int").alias("half"),
+        F.when(F.col("overlaps"), 1.0).when(fails_check(F.struct("found", "before", "kind")), 0.0).alias("label")))
     fitted = fit_candidates(candidates, precision)
     if fitted is None:
         return scanned.select("doc_id", "base", F.col("base").alias("spans"))

@@ -2,12 +2,14 @@
 
 Positive-unlabelled learning needs no examples of bad text. The share of good
 text among the unlabelled is estimated first; a linear model of text statistics
-then minimises the non-negative estimate of the classification risk.
+then minimises the non-negative estimate of the classification risk. Every
+document takes part as unlabelled text: its statistics are stored once, and each
+step of the fit adds them up in Spark.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,13 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.labels import fold, labelled_sample, sampled_rows
-from tidewater.llm.tables import texts_of
+from tidewater.llm.tables import saved, texts_of
 from tidewater.llm.words import Words, text_buffers
 from tidewater.sources.tables import Tables
 
 SAMPLE_DOCS = 20_000
 FOLDS, HELD_OUT = 4, 2
 THRESHOLD = 0.7
+STEPS = 12
+TOLERANCE = 0.02
+DECAY = 1e-3
 
 # Character classes whose share of a text is a feature; other bytes are letters.
 CLASSES = ("\n", " ", ".,;:", "!?", "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "|", "#$%&*@^~=+<>{}[]\\/_",
@@ -78,25 +83,49 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.design(features) @ self.weights, -30, 30)))
 
 
-def fit_nonnegative(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 600,
-                    rate: float = 0.05, decay: float = 1e-4) -> np.ndarray:
-    """Weights that minimise the non-negative positive-unlabelled logistic risk.
+@dataclass
+class Risk:
+    """Mean logistic loss of texts taken for bad ones, with its first and second derivatives."""
+
+    loss: float
+    slope: np.ndarray
+    curve: np.ndarray
+
+
+def risk_as_bad(design: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """Total loss of some texts taken for bad ones, and its derivatives."""
+    score = design @ weights
+    p = 1 / (1 + np.exp(-np.clip(score, -30, 30)))
+    return np.logaddexp(0, score).sum(), design.T @ p, (design * (p * (1 - p))[:, None]).T @ design
 
-    The risk of unlabelled text as negatives less the share of positives in it
-    estimates the risk on true negatives. Where a step drives that below zero
-    the model overfits, and the step goes back on that part instead.
+
+def fit_nonnegative(positive: np.ndarray, unlabelled: Callable[[np.ndarray], Risk], prior: float, start: np.ndarray,
+                    steps: int = STEPS, decay: float = DECAY) -> np.ndarray:
+    """Weights that minimise the non-negative positive-unlabelled logistic risk (Newton steps).
+
+    ``unlabelled`` gives the risk of all unlabelled texts as bad ones. That less
+    the positives' share of it estimates the risk on truly bad texts. Where a
+    step drives the estimate below zero the model overfits; that step is halved
+    until it doesn't, and is the last one.
     """
-    weights, mean, square = np.zeros(positive.shape[1]), 0.0, 0.0
-    for step in range(1, steps + 1):
-        p, u = positive @ weights, unlabelled @ weights
-        as_negative = np.logaddexp(0, u).mean() - prior * np.logaddexp(0, p).mean()
-        p, u = 1 / (1 + np.exp(-np.clip(p, -30, 30))), 1 / (1 + np.exp(-np.clip(u, -30, 30)))
-        negative = unlabelled.T @ u / len(u) - prior * (positive.T @ p) / len(p)
-        slope = prior * (positive.T @ (p - 1)) / len(p) + negative if as_negative >= 0 else -negative
-        slope = slope + decay * weights
-        mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope ** 2
-        weights = weights - rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
-    return weights
+    good = positive.mean(0)
+    weights, allowed, least, limited = start, start, None, False
+    for _ in range(steps):
+        risk = unlabelled(weights)
+        bad = risk.loss - prior * np.logaddexp(0, positive @ weights).mean()
+        # A good text's loss as a good one is its loss as a bad one less its score.
+        total = risk.loss - prior * good @ weights + decay * weights @ weights / 2
+        if least is not None and (bad < 0 or total > least + 1e-12):
+            weights, limited = (weights + allowed) / 2, limited or bad < 0
+            continue
+        allowed, least = weights, total
+        if limited:
+            break
+        step = np.linalg.solve(risk.curve + decay * np.eye(len(weights)), risk.slope - prior * good + decay * weights)
+        if np.abs(step).max() < TOLERANCE:
+            break
+        weights = weights - step
+    return allowed
 
 
 def prior_cuts(positive: np.ndarray) -> np.ndarray:
@@ -120,57 +149,82 @@ def class_prior(positive: np.ndarray, cuts: np.ndarray, counts: np.ndarray) -> f
     return float(np.clip(u[best] / p[best], 0.01, 0.99))
 
 
-def _collect_features(texts: DataFrame) -> np.ndarray:
-    """Features of a bounded sample, on the driver."""
+def _features(texts: DataFrame) -> DataFrame:
+    """The features of each text."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(list(text_features(batch.column("text"))),
-                                                       pa.list_(pa.float64()))], ["features"])
-    rows = texts.select("text").mapInArrow(scan, "features array<double>").toPandas()["features"]
-    return np.stack(rows.to_list()) if len(rows) else np.zeros((0, N_FEATURES))
+            yield pa.RecordBatch.from_arrays([_lists(text_features(batch.column("text")))], ["features"])
+    return texts.select("text").mapInArrow(scan, "features array<float>")
+
+
+def _lists(rows: np.ndarray) -> pa.Array:
+    ends = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1])
+    return pa.ListArray.from_arrays(ends, pa.array(rows.astype(np.float32).ravel()))
 
 
-def count_scores(texts: DataFrame, model: QualityModel, cuts: np.ndarray) -> np.ndarray:
-    """How many of all ``texts`` score below the first cut, between each two, and from the last on."""
+def _matrix(batch: pa.RecordBatch) -> np.ndarray:
+    return batch.column("features").flatten().to_numpy().reshape(-1, N_FEATURES).astype(float)
+
+
+def summed(features: DataFrame, totals: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
+    """The sum of ``totals``, an array of ``size`` numbers per batch, over all rows of ``features``."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(cuts) + 1, np.int64)
+        found = np.zeros(size)
         for batch in batches:
-            scores = model.design(text_features(batch.column("text"))) @ model.weights
-            counts += np.bincount(np.searchsorted(cuts, scores, "right"), minlength=len(counts))
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(counts))), pa.array(counts)], ["part", "n"])
-    counts = np.zeros(len(cuts) + 1, np.int64)
-    parts = texts.select("text").mapInArrow(scan, "part long, n long").groupBy("part").agg(F.sum("n").alias("n"))
-    for row in parts.collect():
-        counts[row.part] = row.n
-    return counts
+            found += totals(_matrix(batch))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(size)), pa.array(found)], ["place", "total"])
+    found = np.zeros(size)
+    for row in features.mapInArrow(scan, "place long, total double").groupBy("place").agg(F.sum("total").alias("total")).collect():
+        found[row.place] = row.total
+    return found
+
+
+def all_unlabelled(features: DataFrame, model: QualityModel, n: int) -> Callable[[np.ndarray], Risk]:
+    """The risk of all ``n`` texts as bad ones, for any weights, by one pass over their features."""
+    def risk(weights: np.ndarray) -> Risk:
+        size = len(weights)
+        flat = lambda x: np.concatenate([np.ravel(part) for part in risk_as_bad(model.design(x), weights)])
+        found = summed(features, flat, 1 + size + size * size) / n
+        return Risk(found[0], found[1:size + 1], found[size + 1:].reshape(size, size))
+    return risk
+
+
+def count_scores(features: DataFrame, model: QualityModel, cuts: np.ndarray) -> np.ndarray:
+    """How many of all texts score below the first cut, between each two, and from the last on."""
+    return summed(features, lambda x: np.bincount(
+        np.searchsorted(cuts, model.design(x) @ model.weights, "right"), minlength=len(cuts) + 1), len(cuts) + 1)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> QualityModel:
-    """Learn from about ``sample_docs`` good documents and as many unlabelled ones.
+    """Learn from about ``sample_docs`` good documents and, as unlabelled text, from all documents.
 
-    Of ``labels`` only rows with ``quality`` 1 are used. The unlabelled sample
-    is drawn from all documents, whether they have an id or not; the share of
-    good text is estimated over every document. Without a good example every
-    text scores 0.5.
+    Of ``labels`` only rows with ``quality`` 1 are used. Without a good example
+    every text scores 0.5.
     """
     texts = texts_of(docs)
     good = labelled_sample(texts, labels.where("quality = 1"), "quality", sample_docs)
     # A labelled id may stand for many rows.
-    positive = _collect_features(sampled_rows(good, sample_docs))
-    unlabelled = _collect_features(sampled_rows(texts, sample_docs))
-    if not len(positive) or not len(unlabelled):
-        return QualityModel(np.zeros(N_FEATURES), np.ones(N_FEATURES), np.zeros(2 * N_FEATURES + 1), 0.5)
-    model = QualityModel(positive.mean(0), positive.std(0) + 0.02, np.zeros(2 * N_FEATURES + 1), 0.5)
-    p, u = model.design(positive), model.design(unlabelled)
-    model.weights = fit_nonnegative(p, u, model.prior)
+    positive = [r.features for r in _features(sampled_rows(good, sample_docs)).collect()]
+    model = QualityModel(np.zeros(N_FEATURES), np.ones(N_FEATURES), np.zeros(2 * N_FEATURES + 1), 0.5)
+    if not positive:
+        return model
+    positive = np.array(positive)
+    model.centre, model.spread = positive.mean(0), positive.std(0) + 0.02
+    features = saved(_features(texts), "quality-features")
+    p, unlabelled = model.design(positive), all_unlabelled(features, model, features.count())
+    model.weights = fit_nonnegative(p, unlabelled, model.prior, model.weights)
     cuts = prior_cuts(known := p @ model.weights)
-    model.prior = class_prior(known, cuts, count_scores(texts, model, cuts))
-    model.weights = fit_nonnegative(p, u, model.prior)
+    model.prior = class_prior(known, cuts, count_scores(features, model, cuts))
+    model.weights = fit_nonnegative(p, unlabelled, model.prior, model.weights)
     return model
 
 
 def quality_scores(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Per row ``doc_id`` and ``score`` from 0 to 1; NULL texts score as empty ones."""
+    """Per row ``doc_id`` and ``score`` from 0 to 1.
+
+    NULL texts score as empty ones, repeated rows each time; an empty table
+    gives an empty result.
+    """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays(

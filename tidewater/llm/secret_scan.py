@@ -2,9 +2,10 @@
 
 Known formats give the base spans. Any other long token is put to three tests
 of randomness for the encoding it seems to have: uniform use of the alphabet,
-runs of its lower and upper half, and correlation of neighbours. Ordinary words
-of the corpus show how often text passes by chance at a length, and the
-threshold of each length keeps the share of false discoveries low.
+runs of its lower and upper half, and correlation of neighbours. Tokens that
+recur across documents show how often ordinary text passes by chance at a
+length, and the threshold of each length keeps the share of false discoveries
+low. All other tokens are tested, whatever letters they are made of.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.spans import digest, joined, kinds, overlaps_none, spans
+from tidewater.llm.spans import digest, exploded, joined, kinds, spans
 from tidewater.llm.tables import saved, texts_of
 from tidewater.sources.tables import Tables
 
@@ -25,17 +26,17 @@ HEX_KEY = r"[0-9a-f]{32,}"
 MIN_SECRET_CHARS = 8
 
 TOKEN = r"[A-Za-z0-9+/_-]{16,}"
-LETTER = r"[A-Za-z]"
-WORD = r"^[A-Za-z][a-z]+$"
 FALSE_DISCOVERIES = 0.05
 LENGTHS = (16, 20, 24, 32, 48)
 BINS = 50
 
 # Alphabets in the order of their digits; a token has the first one that holds it.
 ENCODINGS = {
+    r"^[0-9]+$": string.digits,
     r"^[0-9a-f]+$": string.digits + "abcdef",
     r"^[0-9A-F]+$": string.digits + "ABCDEF",
     r"^[A-Z2-7]+$": string.ascii_uppercase + "234567",
+    r"^[a-z]+$": string.ascii_lowercase,
     r"^[0-9a-z]+$": string.digits + string.ascii_lowercase,
     r"^[0-9A-Za-z]+$": string.digits + string.ascii_uppercase + string.ascii_lowercase,
     r"": string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/-_",
@@ -98,14 +99,15 @@ def randomness(tokens: DataFrame) -> DataFrame:
 def thresholds(counts: list[tuple[int, bool, int, int]], false_discoveries: float = FALSE_DISCOVERIES) -> dict[int, int]:
     """Per length class the lowest bin of ``p`` that keeps false discoveries rare.
 
-    ``counts`` has (length class, is a word, bin, tokens). The words of a class
-    and of shorter ones, which are no easier to tell from random strings, give
-    the share of text that passes. A class without such a bin is left out.
+    ``counts`` has (length class, is ordinary, bin, tokens). The ordinary tokens
+    of a class and of shorter ones, which are no easier to tell from random
+    strings, give the share of text that passes. A class without such a bin is
+    left out.
     """
     found = {}
     for size in {c[0] for c in counts}:
-        words = [(b, n) for s, word, b, n in counts if word and s <= size]
-        others = [(b, n) for s, word, b, n in counts if not word and s == size]
+        words = [(b, n) for s, ordinary, b, n in counts if ordinary and s <= size]
+        others = [(b, n) for s, ordinary, b, n in counts if not ordinary and s == size]
         for least in range(BINS + 1):
             by_chance = (1 + sum(n for b, n in words if b >= least)) / (1 + sum(n for _, n in words))
             passing = sum(n for b, n in others if b >= least)
@@ -128,16 +130,17 @@ def find_secrets(docs: DataFrame) -> DataFrame:
                                  spans(F.col("text"), TOKEN).alias("tokens"))
                     .withColumn("row", F.monotonically_increasing_id()), "secret-spans")
     size = F.array_max(F.filter(F.array(*map(F.lit, LENGTHS)), lambda least: least <= F.char_length("found")))
-    tokens = scanned.select("row", F.explode(F.filter(
-        "tokens", lambda t: F.rlike(t["found"], F.lit(LETTER)) & overlaps_none(t, F.col("base")))).alias("token")).select("row", "token.*")
-    scored = saved(randomness(tokens).select(
-        "row", "start", "end", size.alias("size"), F.rlike("found", F.lit(WORD)).alias("word"),
-        F.floor(F.col("p") * BINS).alias("bin")), "random-tokens")
-    counts = scored.groupBy("size", "word", "bin").count().collect()
+    tokens = saved(exploded(scanned, "tokens").where("NOT overlaps").select("row", "start", "end", "found", "before"),
+                   "secret-tokens")
+    # Copies of a document repeat a token in one context, ordinary text in several.
+    ordinary = (F.min("row") < F.max("row")) & (F.min("before") < F.max("before"))
+    judged = saved(randomness(tokens.groupBy("found").agg(ordinary.alias("ordinary"))).select(
+        "found", size.alias("size"), "ordinary", F.floor(F.col("p") * BINS).alias("bin")), "judged-tokens")
+    counts = judged.groupBy("size", "ordinary", "bin").count().collect()
     least = thresholds([tuple(c) for c in counts])
     passing = F.coalesce(*(F.when(F.col("size") == s, F.col("bin") >= b) for s, b in least.items()), F.lit(False))
-    random = scored.where(~F.col("word") & passing).groupBy("row").agg(
-        F.collect_list(F.struct("start", "end")).alias("random"))
+    random = tokens.join(judged.where(~F.col("ordinary") & passing).select("found"), "found").groupBy("row").agg(
+        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("random"))
     none = F.array().cast("array<struct<start: int, end: int>>")
     added = F.transform(F.coalesce("random", none), lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), F.lit(3).alias("rank"), F.lit("random").alias("kind")))

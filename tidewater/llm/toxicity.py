@@ -1,10 +1,11 @@
 """Score documents by their most toxic passages.
 
 Labelled documents give every word, and every word beginning, a log-odds
-score under a Dirichlet prior. One linear scan finds all maximal segments with
-a positive sum, however long; extreme-value theory says how unlikely a
-segment of that sum is in a clean text of that length, and the evidence of all
-segments is calibrated to a probability.
+score under a Dirichlet prior: above 0 for toxic words, below for clean ones.
+One linear scan finds all maximal segments with a positive sum, however long;
+extreme-value theory says how unlikely a segment of that sum is in a clean text
+of that length, and the evidence of all segments is calibrated to a probability.
+Both are fitted on labelled documents that the words' scores haven't seen.
 """
 
 from __future__ import annotations
@@ -24,9 +25,10 @@ from tidewater.sources.tables import Tables
 
 SAMPLE_DOCS = 20_000
 PRIOR = 20.0
-MIN_Z = 3.5
-MAX_TERMS = 200_000
-DRIFT = -0.25
+LEAST = 0.1
+DRIFT = -1.0
+CALIBRATION_FOLDS = 4
+_WHOLE = 1 << 20
 BEGINNINGS = (4, 6, 7, 9)
 FOLDS, HELD_OUT = 5, 0
 THRESHOLD = 0.5
@@ -49,16 +51,17 @@ class ToxicityModel:
     scale: float = 1.0
     slope: float = 1.0
     intercept: float = 0.0
+    drift: float = DRIFT
 
     def word_scores(self, words: Words) -> np.ndarray:
-        """The strongest score among each word's terms, ``DRIFT`` where none is known."""
+        """The strongest score among each word's terms, 0 where none is known, plus the drift."""
         found = np.zeros(len(words.hashes))
         if len(self.terms):
             for hashes in terms_of(words):
                 at = np.minimum(np.searchsorted(self.terms, hashes), len(self.terms) - 1)
                 score = np.where(self.terms[at] == hashes, self.scores[at], 0)
                 found = np.where(np.abs(score) > np.abs(found), score, found)
-        return np.where(found > 0, found, DRIFT)
+        return found + self.drift
 
     def evidence(self, sums: np.ndarray, n_words: int) -> float:
         """Total of -log(E) over a text's segments, E being how many segments of
@@ -96,26 +99,30 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adds the lowest hash of any three words in a row, which most near copies share."""
+    """Adds the lowest of two hashes over any three words in a row, which most near copies share.
+
+    Unrelated texts with a phrase in common may agree in one, hardly in both.
+    """
     for batch in batches:
-        lowest = np.zeros(batch.num_rows, np.int64)
+        lowest = np.zeros((2, batch.num_rows), np.int64)
         for row, end, words in words_of(batch.column("text")):
             h = words.hashes
             threes = h.copy()
             threes[:-2] = mix(h[:-2] + h[1:-1] * np.uint64(3) + h[2:] * np.uint64(5))
-            for i in range(row, end):
-                own = threes[words.first[i - row]:max(words.first[i - row] + 1, words.first[i - row + 1] - 2)]
-                lowest[i] = own.min().view(np.int64) if len(own) else 0
-        yield batch.append_column("signature", pa.array(lowest))
+            for k, hashes in enumerate((threes, mix(threes ^ np.uint64(0x5BD1E995)))):
+                for i in range(row, end):
+                    own = hashes[words.first[i - row]:max(words.first[i - row] + 1, words.first[i - row + 1] - 2)]
+                    lowest[k, i] = own.min().view(np.int64) if len(own) else 0
+        yield batch.append_column("one", pa.array(lowest[0])).append_column("other", pa.array(lowest[1]))
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per term the toxic and the clean documents that hold it; term 0 counts documents.
+    """Per term the weight of the toxic and the clean documents that hold it; term 0 counts documents.
 
     Every slice of texts gives counts of its own, so no more than a slice's terms are held.
     """
     for batch in batches:
-        label = batch.column("label").to_numpy()
+        label, weight = batch.column("label").to_numpy(), batch.column("weight").to_numpy()
         for row, end, words in words_of(batch.column("text")):
             terms = np.concatenate(terms_of(words))
             doc = np.tile(np.repeat(np.arange(row, end), np.diff(words.first)), len(BEGINNINGS) + 1)
@@ -123,22 +130,18 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             terms, doc = terms[order], doc[order]
             new = np.concatenate([[True], (np.diff(doc) != 0) | (terms[1:] != terms[:-1])])[:len(terms)]
             new &= terms != 0
-            for kind in (0, 1):
-                term, count = np.unique(terms[new & (label[doc] == kind)], return_counts=True)
-                term = np.append(term, np.uint64(0)).view(np.int64)
-                count = np.append(count, (label[row:end] == kind).sum())
-                none = np.zeros(len(term), np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(term), pa.array(count if kind else none), pa.array(none if kind else count)],
-                    ["term", "toxic", "clean"])
+            terms, doc = np.append(terms[new], np.zeros(end - row, np.uint64)), np.append(doc[new], np.arange(row, end))
+            term, place = np.unique(terms, return_inverse=True)
+            toxic, clean = (np.bincount(place, weight[doc] * (label[doc] == kind), len(term)) for kind in (1, 0))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(term.view(np.int64)), pa.array(toxic.astype(np.int64)), pa.array(clean.astype(np.int64))],
+                ["term", "toxic", "clean"])
 
 
-def log_odds(toxic: Column, clean: Column, toxic_docs: int, clean_docs: int, prior: float) -> tuple[Column, Column]:
-    """Log-odds ratio of a term under a Dirichlet prior of ``prior`` documents, and its z-score."""
-    expected = (toxic + clean) * (prior / (toxic_docs + clean_docs))
-    a, b = toxic + expected, clean + expected
-    ratio = F.log(a / (toxic_docs + prior - a)) - F.log(b / (clean_docs + prior - b))
-    return ratio, ratio / F.sqrt(1 / a + 1 / b)
+def log_odds(toxic: Column, clean: Column, toxic_docs: float, clean_docs: float, prior: float) -> Column:
+    """How much a term raises the log-odds of toxic, given ``prior`` documents that hold it by chance."""
+    share = toxic_docs / (toxic_docs + clean_docs)
+    return F.log((toxic + prior * share) / (clean + prior * (1 - share))) - F.log(F.lit(share / (1 - share)))
 
 
 def _segment_sums(model: ToxicityModel):
@@ -151,49 +154,66 @@ def _segment_sums(model: ToxicityModel):
                     sums.append([s for _, _, s in maximal_segments(scores[first:last])])
                     sizes.append(int(last - first))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("label"), pa.array(sizes, pa.int64()), pa.array(sums, pa.list_(pa.float64()))],
-                ["label", "n_words", "sums"])
+                [batch.column("label"), batch.column("weight"), pa.array(sizes, pa.int64()),
+                 pa.array(sums, pa.list_(pa.float64()))], ["label", "weight", "n_words", "sums"])
     return scan
 
 
+def weighted_sample(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> DataFrame:
+    """``text``, ``label``, ``weight`` and ``fold`` of about ``sample_docs`` labelled documents.
+
+    Near copies with the same label share the weight of one document, so that
+    the words of a text copied a thousand times don't pass for toxic ones. They
+    also share a fold.
+    """
+    signed = saved(labelled_sample(texts_of(docs), labels, "toxic", sample_docs).mapInArrow(
+        _signatures, "doc_id long, text string, label int, one long, other long"), "toxicity-signatures")
+    group = ["label", "one", "other"]
+    copies = signed.groupBy(group).agg(F.count("*").alias("copies"))
+    return saved(signed.join(copies, group).select(
+        "text", "label", F.ceil(_WHOLE / F.col("copies")).alias("weight"),
+        F.pmod(F.xxhash64("one", "other"), F.lit(CALIBRATION_FOLDS)).alias("fold")), "toxicity-sample")
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> ToxicityModel:
     """Learn from about ``sample_docs`` labelled documents (``labels.toxic`` is 0 or 1).
 
-    Near copies count once, so that the words of a text copied a thousand
-    times don't pass for toxic ones. Without a toxic example every document is
-    scored as clean.
+    The sample bounds the number of terms; those whose score is within ``LEAST``
+    of 0 count as 0. Without a toxic and a clean example to learn from, every
+    document is scored as clean.
     """
-    sample = labelled_sample(texts_of(docs), labels, "toxic", sample_docs)
-    sample = saved(sample.mapInArrow(_signatures, "doc_id long, text string, label int, signature long")
-                   .dropDuplicates(["signature"]).select("text", "label"), "toxicity-sample")
-    counts = saved(sample.mapInArrow(_term_counts, "term long, toxic long, clean long").groupBy("term").agg(
-        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "toxicity-terms")
+    sample = weighted_sample(docs, labels, sample_docs)
+    counts = saved(sample.where("fold > 0").mapInArrow(_term_counts, "term long, toxic long, clean long").groupBy(
+        "term").agg((F.sum("toxic") / _WHOLE).alias("toxic"), (F.sum("clean") / _WHOLE).alias("clean")), "toxicity-terms")
     toxic, clean = (counts.where("term = 0").select("toxic", "clean").first() or (0, 0))
     if not toxic or not clean:
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), intercept=-5.0)
-    ratio, z = log_odds(F.col("toxic"), F.col("clean"), toxic, clean, PRIOR)
-    scored = counts.where("term != 0 AND toxic > 1").select("term", ratio.alias("score"), z.alias("z"))
-    best = scored.where(F.col("z") >= MIN_Z).orderBy(F.desc("z"), "term").limit(MAX_TERMS).toPandas()
-    terms = best["term"].to_numpy(np.int64).view(np.uint64)
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0, np.float32), intercept=-5.0)
+    scored = counts.where("term != 0").select(
+        "term", log_odds(F.col("toxic"), F.col("clean"), toxic, clean, PRIOR).cast("float").alias("score"))
+    known = scored.where(F.abs("score") >= LEAST).toPandas()
+    terms = known["term"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(terms)
-    model = ToxicityModel(terms[order], best["score"].to_numpy(float)[order])
-
-    rows = sample.mapInArrow(_segment_sums(model), "label int, n_words long, sums array<double>").collect()
-    by_chance = [s for r in rows if not r.label for s in r.sums]
-    model.decay = (len(by_chance) + 1) / (sum(by_chance) + 1)
-    model.scale = (len(by_chance) + 1) / (sum(r.n_words for r in rows if not r.label) + 1)
+    model = ToxicityModel(terms[order], known["score"].to_numpy(np.float32)[order])
+
+    rows = sample.where("fold = 0").mapInArrow(
+        _segment_sums(model), "label int, weight long, n_words long, sums array<double>").collect()
+    by_chance = [(s, r.weight / _WHOLE) for r in rows if not r.label for s in r.sums]
+    n_segments = sum(w for _, w in by_chance)
+    model.decay = (n_segments + 1) / (sum(s * w for s, w in by_chance) + 1)
+    model.scale = (n_segments + 1) / (sum(r.n_words * r.weight / _WHOLE for r in rows if not r.label) + 1)
     evidence = np.array([model.evidence(np.array(r.sums), r.n_words) for r in rows])
-    model.slope, model.intercept = _logistic(np.log1p(evidence), np.array([r.label for r in rows], float))
+    model.slope, model.intercept = _logistic(np.log1p(evidence), np.array([r.label for r in rows], float),
+                                             np.array([r.weight / _WHOLE for r in rows]))
     return model
 
 
-def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of a lightly regularised logistic regression (Newton steps)."""
+def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
+    """Slope and intercept of a lightly regularised, weighted logistic regression (Newton steps)."""
     design, weights = np.column_stack([x, np.ones(len(x))]), np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(design @ weights, -30, 30)))
-        slope = design.T @ (p - y) + 0.01 * weights
-        curve = (design * (p * (1 - p))[:, None]).T @ design + 0.01 * np.eye(2)
+        slope = design.T @ (weight * (p - y)) + 0.01 * weights
+        curve = (design * (weight * p * (1 - p))[:, None]).T @ design + 0.01 * np.eye(2)
         weights = weights - np.clip(np.linalg.solve(curve, slope), -2, 2)
     return float(weights[0]), float(weights[1])
 
@@ -201,6 +221,8 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per row ``doc_id``, ``score`` from 0 to 1, and the most toxic passage.
 
+    Repeated rows are scored each time; an empty table gives an empty result.
+
     ``passage_start`` and ``passage_words`` count words; they are NULL where no
     word is toxic, as in NULL and empty texts, which get the lowest score.
     """
