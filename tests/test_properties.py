@@ -97,7 +97,12 @@ def test_strict_days_take_one_pass_however_long_the_chain(spark):
         jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
         return [accepted for _, accepted in days], jobs
 
-    few, jobs_few = resolve(3, "three-days")
-    many, jobs_many = resolve(130, "many-days")
+    # Adaptive execution splits a query into jobs as it goes, not always the same number.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        few, jobs_few = resolve(3, "three-days")
+        many, jobs_many = resolve(130, "many-days")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert few == [True, False, True] and many == [True, False] * 65
     assert jobs_many == jobs_few
