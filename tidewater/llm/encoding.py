@@ -8,7 +8,9 @@ from itertools import chain, repeat
 import numpy as np
 from tokenizers import Tokenizer
 
-MAX_WORDS = 2_000_000
+MAX_WORDS = 500_000
+MAX_BYTES = 100 << 20
+_WORD_BYTES = 150  # what a word takes beside its characters
 MARK = "\x01"
 
 
@@ -21,8 +23,9 @@ def tokenizer_text(name: str, folder: str | None = None) -> str:
 class WordEncoder:
     """Encodes texts for tokenizers that never join characters across blanks.
 
-    Starts anew once it holds the ids of ``max_words`` words, so memory
-    stays bounded however many distinct words a corpus has.
+    Starts anew once it holds the ids of ``max_words`` words or about
+    ``MAX_BYTES``, so memory stays bounded however many and however long the
+    distinct words of a corpus are.
     """
 
     def __init__(self, definition: str, max_words: int = MAX_WORDS):
@@ -32,6 +35,7 @@ class WordEncoder:
 
     def _clear(self) -> None:
         self.known: dict[str, int] = {}
+        self.held = 0
         self.ids = np.zeros(0, np.uint32)
         self.starts = np.zeros(1, np.int64)
 
@@ -55,6 +59,7 @@ class WordEncoder:
 
     def _learn(self, words: list[str]) -> None:
         ids, sizes = self._encode_words(words)
+        self.held += sum(map(len, words)) + _WORD_BYTES * len(words)
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
         self.ids = np.concatenate([self.ids, ids])
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
@@ -62,7 +67,7 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's ids begin and end there."""
         words = "\n".join(texts).replace("\n", " ").split(" ")
-        if len(self.known) > self.max_words:
+        if len(self.known) > self.max_words or self.held > MAX_BYTES:
             self._clear()
         numbers = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
         if len(unknown := np.flatnonzero(numbers < 0)):
