@@ -21,7 +21,7 @@ TOP = 5
 LEVELS = 256
 QUERY_STEP = 50
 BLOCK_ROWS = 32_768
-BLOCK_QUERIES = 512
+BLOCK_QUERIES = 8192
 DROPPED_DIGITS = 3
 
 
