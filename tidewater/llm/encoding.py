@@ -8,8 +8,8 @@ from itertools import chain, repeat
 import numpy as np
 from tokenizers import Tokenizer
 
-MAX_WORDS = 500_000
-MAX_BYTES = 100 << 20
+MAX_WORDS = 2_000_000
+MAX_BYTES = 256 << 20
 _WORD_BYTES = 150  # what a word takes beside its characters
 MARK = "\x01"
 
