@@ -4,7 +4,6 @@ All texts here, credentials and addresses among them, are made up for the tests.
 """
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidewater.llm import (decontamination, exact_topk, line_dedup, packing, personal_data, quality, secret_scan,
                            simhash, token_counts, toxicity)

@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidewater.llm.tables import texts_of
 from tidewater.sources.tables import Tables
