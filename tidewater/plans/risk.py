@@ -65,7 +65,7 @@ def _vectors(facts: DataFrame) -> DataFrame:
 
 
 def disease_risks(patients: DataFrame, links: DataFrame, diseases: DataFrame,
-                  name: str, folds: int = 2) -> tuple[DataFrame, DataFrame]:
+                  name: str, folds: int = 3) -> tuple[DataFrame, DataFrame]:
     """``patient_id, has_disease, risk``, and ``model, accuracy`` of each of ``MODELS``.
 
     Patients are split into ``folds`` by a hash of their id. Each model is
