@@ -2,9 +2,9 @@
 
 Spaced seeds hash nine consecutive words of which fixed masks ignore some, so
 a hit survives a substitution at an ignored place. Benchmark and document
-seeds are joined on the hash, and each hit is extended along its alignment. A
-bitmap of the benchmark's seeds, of fixed size, keeps most documents out of the
-join.
+seeds are joined on the hash. Each pair that meets is then compared along every
+alignment on which it has a seed in common. A bitmap of the benchmark's seeds,
+of fixed size, keeps most documents out of the join.
 """
 
 from __future__ import annotations
@@ -20,12 +20,14 @@ from tidewater.llm.tables import saved, texts_of
 from tidewater.llm.words import Words, mix, words_of
 from tidewater.sources.tables import Tables
 
-# 1: the word counts, 0: any word may stand there.
-MASKS = ("111010011", "110011011", "101101101")
+# 1: the word counts, 0: any word may stand there. Wherever a fifth of the words
+# of a passage of nine or more is changed, one of these masks still fits.
+MASKS = ("101001011", "001101110", "110110001", "100101101")
 MIN_WORDS = 13
 MIN_EQUAL = 0.8
 SHORT_WORDS = 5
 FILTER_BITS = 26
+BLOCK_PAIRS = 1 << 20
 
 OVERLAP_SCHEMA = "doc_id long, item_id long, first_word long, n_words long, n_equal long"
 _SEEDED = "row long, id long, words array<long>, seeds array<struct<seed: long, place: int>>"
@@ -60,10 +62,9 @@ class SeedFilter:
 def seeds_of(words: Words, short: list[int], may_hit: SeedFilter | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, seed and place in the text of all seeds that may hit.
 
-    A seed that a text repeats is kept at its first and its last place, so a
-    text that repeats itself doesn't meet a repetitive item at every pair of
-    places. Items with fewer words than a mask have one seed, over all of their
-    words; with fewer than ``SHORT_WORDS`` only a text of just these words has it.
+    They are in order of text, seed and place. Items with fewer words than a
+    mask have one seed, over all of their words; with fewer than ``SHORT_WORDS``
+    only a text of just these words has it.
     """
     parts = []
     for mask in [*MASKS, *("1" * n for n in short)]:
@@ -76,11 +77,7 @@ def seeds_of(words: Words, short: list[int], may_hit: SeedFilter | None) -> tupl
         parts.append((text[inside], found[at[inside]], (at - words.first[text])[inside]))
     text, found, place = (np.concatenate(column) for column in zip(*parts))
     order = np.lexsort((place, found, text))
-    text, found, place = text[order], found[order], place[order]
-    new = np.ones(len(text) + 1, bool)
-    new[1:-1] = (text[1:] != text[:-1]) | (found[1:] != found[:-1])
-    edge = new[:-1] | new[1:]
-    return text[edge], found[edge], place[edge]
+    return text[order], found[order], place[order]
 
 
 def seeded(texts: DataFrame, short: list[int], bitmap: np.ndarray | None = None) -> DataFrame:
@@ -122,34 +119,81 @@ def seed_bitmap(items: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def best_overlap(text: np.ndarray, item: np.ndarray, begin: int,
-                 min_equal: float) -> tuple[int, int, int]:
-    """The longest stretch of this alignment with at least ``min_equal`` equal words.
+def shared_begins(text: pa.StructArray, item: pa.StructArray) -> np.ndarray:
+    """Where in the text the item begins if any two places with the same seed are aligned.
 
-    Returns its first word in the text, its length and its equal words.
+    The pairs of places are listed in blocks. Seeds with very many pairs, as in
+    texts that repeat a word, get their distances from a convolution instead,
+    whose cost doesn't depend on the number of pairs.
     """
-    low, high = max(0, begin), min(len(text), begin + len(item))
-    same = text[low:high] == item[low - begin:high - begin]
-    gain = np.concatenate([[0.0], np.cumsum(same - min_equal)]) + 1e-9 * np.arange(high - low + 1)
+    (found, at), (wanted, place) = ((seeds.field("seed").to_numpy().view(np.uint64),
+                                     seeds.field("place").to_numpy().astype(np.int64)) for seeds in (text, item))
+    back = int(place.max())
+    size = 1 << int(at.max() + back).bit_length()
+    met = np.zeros(size, bool)
+    low = np.searchsorted(found, wanted)
+    pairs = np.searchsorted(found, wanted, side="right") - low
+    _, seed = np.unique(wanted, return_inverse=True)
+    many = np.bincount(seed, pairs)[seed] > 16 * size
+
+    few = np.flatnonzero((pairs > 0) & ~many)
+    for block in np.split(few, np.flatnonzero(np.diff(np.cumsum(pairs[few]) // BLOCK_PAIRS)) + 1):
+        n = pairs[block]
+        hits = np.arange(n.sum()) + np.repeat(low[block] - np.cumsum(n) + n, n)
+        met[at[hits] - np.repeat(place[block], n) + back] = True
+    for repeated in np.unique(wanted[many]):
+        ours, theirs = np.zeros(size), np.zeros(size)
+        ours[at[found == repeated]] = 1
+        theirs[back - place[wanted == repeated]] = 1
+        met |= np.fft.irfft(np.fft.rfft(ours) * np.fft.rfft(theirs), size) > 0.5
+    return np.flatnonzero(met) - back
+
+
+def longest_stretch(same: np.ndarray, min_equal: float) -> tuple[int, int, int]:
+    """Start, length and equal words of the longest stretch with at least ``min_equal`` equal words."""
+    gain = np.concatenate([[0.0], np.cumsum(same - min_equal)]) + 1e-9 * np.arange(len(same) + 1)
     stops = np.flatnonzero(same) + 1
-    if not len(stops):
-        return low, 0, 0
     starts = np.searchsorted(-np.minimum.accumulate(gain), -gain[stops])
     best = int(np.argmax(stops - starts))
     start, stop = int(starts[best]), int(stops[best])
-    return low + start, stop - start, int(same[start:stop].sum())
+    return start, stop - start, int(same[start:stop].sum())
+
+
+def best_overlap(text: np.ndarray, item: np.ndarray, begins: np.ndarray, min_words: int,
+                 min_equal: float) -> tuple[int, int, int] | None:
+    """The longest stretch of any of these alignments, if it has ``min_words``; of equal ones the first.
+
+    Returns its first word in the text, its length and its equal words.
+    Alignments that can't have a longer one, or whose equal words lie as in an
+    earlier one, are not searched.
+    """
+    lows = np.maximum(0, begins)
+    sizes = np.minimum(len(text), begins + len(item)) - lows
+    order = np.lexsort((begins, -sizes))
+    best, longest, first, seen = None, min_words, len(text), set()
+    for begin, low, size in zip(begins[order].tolist(), lows[order].tolist(), sizes[order].tolist()):
+        if size < longest or size == longest and begin > first:
+            break
+        same = text[low:low + size] == item[low - begin:low - begin + size]
+        if np.count_nonzero(same) < max(1, (min_equal - 1e-8) * longest) or (key := hash(same.tobytes())) in seen:
+            continue
+        seen.add(key)
+        start, n_words, n_equal = longest_stretch(same, min_equal)
+        if n_words > longest or n_words == longest and begin < first:
+            best, longest, first = (low + start, n_words, n_equal), n_words, begin
+    return best
 
 
 def _extended(min_words: int, min_equal: float):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            columns = [batch.column(name) for name in ("doc_id", "item_id", "words", "item_words", "begins")]
-            for doc_id, item_id, text, item, begins in zip(*columns):
-                text, item = text.values.to_numpy(), item.values.to_numpy()
-                found = max((best_overlap(text, item, begin, min_equal) for begin in sorted(begins.as_py())),
-                            key=lambda overlap: overlap[1])
-                if found[1] >= min(min_words, len(item)):
+            columns = [batch.column(name) for name in ("doc_id", "item_id", "words", "item_words", "seeds", "item_seeds")]
+            for doc_id, item_id, text, item, text_seeds, item_seeds in zip(*columns):
+                found = best_overlap(text.values.to_numpy(), item.values.to_numpy(),
+                                     shared_begins(text_seeds.values, item_seeds.values),
+                                     min(min_words, len(item)), min_equal)
+                if found:
                     rows.append((doc_id.as_py(), item_id.as_py(), *found))
             names = [field.split()[0] for field in OVERLAP_SCHEMA.split(", ")]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * 5)], names)
@@ -161,8 +205,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = M
     """One row per document and benchmark item that share a passage.
 
     A passage is at least ``min_words`` words (or the whole of a shorter item)
-    aligned without gaps, of which at least ``min_equal`` are equal; the
-    longest one is reported. Items with fewer words than a mask must occur word
+    aligned without gaps, of which at least ``min_equal``, and the last, are
+    equal; the longest one is reported. None is missed if ``min_words`` is at least 9 and
+    ``min_equal`` at least 0.8. Items with fewer words than a mask must occur word
     for word, and those with fewer than ``SHORT_WORDS`` must be all of the text.
     Rows that repeat give their row again; NULL and empty texts match nothing;
     an empty table on either side gives an empty result.
@@ -174,13 +219,12 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = M
     short = [r.n for r in items.select(F.size("words").alias("n")).where(F.col("n") < len(MASKS[0])).distinct().collect()]
     texts = saved(seeded(numbered(texts_of(docs), "doc_id"), sorted(short), seed_bitmap(items)), "seeded-documents")
 
-    spread = lambda rows, row, place: rows.select(F.col("row").alias(row), F.explode("seeds").alias("s")).select(
-        row, "s.seed", F.col("s.place").alias(place))
-    begins = spread(texts, "row", "at").join(spread(items, "item", "place"), "seed").groupBy("row", "item").agg(
-        F.collect_set(F.col("at") - F.col("place")).alias("begins"))
-    aligned = begins.join(texts.select("row", F.col("id").alias("doc_id"), "words"), "row").join(
-        items.select(F.col("row").alias("item"), F.col("id").alias("item_id"), F.col("words").alias("item_words")), "item")
-    return aligned.select("doc_id", "item_id", "words", "item_words", "begins").mapInArrow(
+    spread = lambda rows, row: rows.select(F.col("row").alias(row), F.explode(F.array_distinct("seeds.seed")).alias("seed"))
+    pairs = spread(texts, "row").join(spread(items, "item"), "seed").select("row", "item").distinct()
+    aligned = pairs.join(texts.select("row", F.col("id").alias("doc_id"), "words", "seeds"), "row").join(
+        items.select(F.col("row").alias("item"), F.col("id").alias("item_id"), F.col("words").alias("item_words"),
+                     F.col("seeds").alias("item_seeds")), "item")
+    return aligned.select("doc_id", "item_id", "words", "item_words", "seeds", "item_seeds").mapInArrow(
         _extended(min_words, min_equal), OVERLAP_SCHEMA)
 
 
