@@ -48,3 +48,11 @@ def test_no_documents(spark, tables_dir):
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").where("doc_id < 0")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, tables_dir).count() == 0
+
+
+def test_passage_between_repeats_of_its_parts_is_found(spark, tmp_path):
+    passage, other = [f"w{i}" for i in range(13)], iter(range(1000))
+    parts = [w for k in range(5) for w in passage[k:k + 9] + [f"x{next(other)}" for _ in range(6)]]
+    spark.createDataFrame([(1, " ".join(passage))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, " ".join(parts + passage + parts)), (2, " ".join(parts * 2))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()] == [2]
