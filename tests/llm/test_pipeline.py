@@ -56,3 +56,12 @@ def test_passage_between_repeats_of_its_parts_is_found(spark, tmp_path):
     spark.createDataFrame([(1, " ".join(passage))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = spark.createDataFrame([(1, " ".join(parts + passage + parts)), (2, " ".join(parts * 2))], "doc_id long, text string")
     assert [r.doc_id for r in corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()] == [2]
+
+
+@pytest.mark.parametrize("changed", [{0, 1}, {5, 9}, {11, 12}])
+def test_passage_is_found_wherever_its_words_are_changed(spark, tmp_path, changed):
+    passage = [f"w{i}" for i in range(13)]
+    text = " ".join("other" if i in changed else w for i, w in enumerate(passage))
+    spark.createDataFrame([(1, " ".join(passage))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, f"before {text} after"), (2, " ".join(passage[:10]))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()] == [2]

@@ -152,10 +152,9 @@ def shared_begins(text: pa.StructArray, item: pa.StructArray) -> np.ndarray:
 def longest_stretch(same: np.ndarray, min_equal: float) -> tuple[int, int, int]:
     """Start, length and equal words of the longest stretch with at least ``min_equal`` equal words."""
     gain = np.concatenate([[0.0], np.cumsum(same - min_equal)]) + 1e-9 * np.arange(len(same) + 1)
-    stops = np.flatnonzero(same) + 1
-    starts = np.searchsorted(-np.minimum.accumulate(gain), -gain[stops])
-    best = int(np.argmax(stops - starts))
-    start, stop = int(starts[best]), int(stops[best])
+    starts = np.searchsorted(-np.minimum.accumulate(gain), -gain)
+    stop = int(np.argmax(np.arange(len(gain)) - starts))
+    start = int(starts[stop])
     return start, stop - start, int(same[start:stop].sum())
 
 
@@ -205,10 +204,11 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = M
     """One row per document and benchmark item that share a passage.
 
     A passage is at least ``min_words`` words (or the whole of a shorter item)
-    aligned without gaps, of which at least ``min_equal``, and the last, are
-    equal; the longest one is reported. None is missed if ``min_words`` is at least 9 and
-    ``min_equal`` at least 0.8. Items with fewer words than a mask must occur word
-    for word, and those with fewer than ``SHORT_WORDS`` must be all of the text.
+    aligned without gaps, of which at least ``min_equal`` are equal, whichever
+    they are; the longest one is reported. None is missed if ``min_words`` is at
+    least 9 and ``min_equal`` at least 0.8. Items with fewer words than a mask must
+    occur word for word, and those with fewer than ``SHORT_WORDS`` must be all of
+    the text.
     Rows that repeat give their row again; NULL and empty texts match nothing;
     an empty table on either side gives an empty result.
     """
